@@ -55,4 +55,4 @@ def warehouse_load(
         name = f"{database}.{table}" if database else table
         table_replace(csv_ingest(spark, f"{csv_dir.rstrip('/')}/{table}{suffix}", schema), name)
         names.append(name)
-    return row_count_manifest(spark, names)
+    return row_count_manifest(spark, names).withColumn("table", F.element_at(F.split("table", r"\."), -1))
