@@ -17,7 +17,7 @@ from .conftest import data_dir
 
 def test_csv_round_trip_keeps_awkward_text_and_nulls(spark, scratch_dir):
     # Made-up campaign tags with commas, quotes, line breaks, non-ASCII letters and great length.
-    odd = ['a,b', 'say "hi"', "two\nlines", "Ünïcødé ñ 東京", "x" * 2000, None]
+    odd = ['a,b', 'say "hi"', "two\nlines", "Ünïcødé ñ 東京", "x" * 2000, None, " padded ", "acquisition "]
     rows = [(i, "2024-01-0%d" % (i % 9 + 1), 1, 1, "direct_mail", None, t) for i, t in enumerate(odd)]
     df = B.customers(spark, rows + rows[:1])
     folder = os.path.join(scratch_dir, "export")
