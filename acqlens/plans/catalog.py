@@ -70,6 +70,11 @@ def acquisition_economics(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return co.acquisition_economics(w.months, w.channels, w.customers, w.orders, w.channel_monthly_spend)
 
 
+def first_order_economics(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    w = _wh(spark, warehouse_dir)
+    return co.first_order_economics(w.months, w.channels, w.customers, w.orders, w.channel_monthly_spend)
+
+
 def acquisition_mix(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     w = _wh(spark, warehouse_dir)
     return co.acquisition_mix(w.months, w.channels, w.customers)
