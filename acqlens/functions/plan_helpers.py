@@ -13,14 +13,32 @@ from pyspark.sql import functions as F
 DIMENSION_ROW_LIMIT = 200_000
 
 
+_CHECKED_SIZES: dict[tuple, int] = {}
+
+
+def _size_key(df: DataFrame, max_rows: int) -> tuple | None:
+    """A key for remembering a file-backed plan's size check; None for in-memory data."""
+    files = df.inputFiles()
+    if not files:
+        return None
+    return (df.semanticHash(), tuple(sorted(files)), max_rows)
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast only after checking that it has at most ``max_rows`` rows.
 
-    The check runs one cheap job over the (small) input.  A side that turns out
-    larger is returned unchanged, so the join becomes a shuffle join instead of
-    shipping an unbounded table to every executor.
+    The check runs one cheap job over the (small) input, reading at most
+    ``max_rows + 1`` rows; its answer is remembered for the same plan over the
+    same files, so a dimension is counted once per session.  A side that turns
+    out larger is returned unchanged, and the join becomes a shuffle join
+    instead of shipping an unbounded table to every executor.
     """
-    n = df.limit(max_rows + 1).count()
+    key = _size_key(df, max_rows)
+    n = _CHECKED_SIZES.get(key) if key is not None else None
+    if n is None:
+        n = df.limit(max_rows + 1).count()
+        if key is not None:
+            _CHECKED_SIZES[key] = n
     return F.broadcast(df) if n <= max_rows else df
 
 

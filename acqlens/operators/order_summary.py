@@ -78,3 +78,44 @@ def customer_rows(customers: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("id_rows"),
         F.min("first_order_date").alias("earliest_first_order"),
     )
+
+
+def order_days(orders: DataFrame) -> DataFrame:
+    """All orders summed per ``(customer_id, order_date)``, with both all-order and kept measures.
+
+    One pass over orders from which both :func:`customer_totals_from_days` and
+    :func:`kept_days_from_order_days` can be derived, so a job that needs both
+    scans the order table once.
+    """
+    return (
+        orders.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id", "order_date")
+        .agg(
+            F.count(F.lit(1)).alias("all_orders"),
+            F.count_if(kept()).alias("kept_orders"),
+            F.sum(kept_amount("gross_revenue")).alias("kept_revenue"),
+            F.sum(F.when(kept(), F.col("cogs")).cast(MONEY_SUM)).alias("kept_cogs"),
+            F.sum(kept_margin()).alias("kept_margin"),
+            F.min(F.when(kept(), F.col("order_id"))).alias("first_order_id"),
+        )
+    )
+
+
+def customer_totals_from_days(days: DataFrame) -> DataFrame:
+    """:func:`customer_order_totals` rebuilt from :func:`order_days`."""
+    return days.groupBy("customer_id").agg(
+        F.sum("all_orders").alias("all_orders"),
+        F.sum("kept_orders").alias("kept_orders"),
+        F.sum("kept_revenue").cast(MONEY_SUM).alias("kept_revenue"),
+        F.sum("kept_cogs").cast(MONEY_SUM).alias("kept_cogs"),
+        F.sum("kept_margin").cast(MONEY_SUM).alias("kept_margin"),
+        F.min("order_date").alias("first_order_seen"),
+        F.max(F.when(F.col("kept_orders") > 0, F.col("order_date"))).alias("last_kept_date"),
+    )
+
+
+def kept_days_from_order_days(days: DataFrame) -> DataFrame:
+    """:func:`kept_order_days` rebuilt from :func:`order_days`."""
+    return days.where(F.col("kept_orders") > 0).select(
+        "customer_id", "order_date", "kept_orders", "kept_revenue", "kept_margin", "first_order_id"
+    )

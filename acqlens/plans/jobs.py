@@ -7,6 +7,7 @@ so rerunning it, or rerunning it after a stop midway, leaves the same tables.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,23 +18,47 @@ from acqlens.operators import experiments as ex
 from acqlens.operators import paid_social as ps
 from acqlens.operators import prepare as pr
 from acqlens.operators import quality as qa
+from acqlens.operators.order_summary import customer_totals_from_days, kept_days_from_order_days, order_days
 from acqlens.sources.tables import row_count_manifest, table_replace
 from acqlens.sources.warehouse import Warehouse
 
-REPORTS: dict[str, Callable[[Warehouse], DataFrame]] = {
-    "cohort_ltv": lambda w: co.cohort_ltv(w.months, w.channels, w.customers, w.orders),
-    "buyer_file_health": lambda w: co.buyer_file_health(w.customers, w.channels, w.orders),
-    "paid_social_audit": lambda w: ps.paid_social_audit(w.customers, w.channels, w.orders, w.meta_spend),
-    "holdout_incrementality": lambda w: ex.holdout_incrementality(w.mail_assignments, w.orders),
-    "channel_acquisition_summary": lambda w: ch.channel_acquisition_summary(w.channels, w.customers),
-    "first_customers_per_channel": lambda w: ch.first_customers_per_channel(w.customers, w.channels),
-    "data_quality_report": lambda w: qa.data_quality_report(w.customers, w.orders, w.channels, w.months),
-    "cohort_spine": lambda w: co.cohort_spine(w.months, w.channels, w.customers),
-    "channel_margin": lambda w: ch.channel_margin(w.customers, w.channels, w.orders),
-    "monthly_spend": lambda w: ch.monthly_spend(w.channel_monthly_spend),
-    "paid_monthly_spend": lambda w: ch.paid_monthly_spend(w.channel_monthly_spend),
-    "acquisition_economics": lambda w: co.acquisition_economics(
-        w.months, w.channels, w.customers, w.orders, w.channel_monthly_spend
+@dataclass(frozen=True)
+class OrderFacts:
+    """Order summaries shared by several reports: per customer, and kept orders per customer and day."""
+
+    totals: DataFrame
+    kept_days: DataFrame
+
+    @staticmethod
+    def build(orders: DataFrame) -> OrderFacts:
+        """Summarise orders in one pass, cut to a checkpoint when the session names a checkpoint folder.
+
+        The per-(customer, day) summary is written once to the shared checkpoint
+        folder, so the reports that follow read it instead of rescanning orders,
+        and a lost executor costs a re-read rather than a recomputation.
+        """
+        days = order_days(orders)
+        if orders.sparkSession.sparkContext.getCheckpointDir():
+            days = days.checkpoint(eager=True)
+        return OrderFacts(customer_totals_from_days(days), kept_days_from_order_days(days))
+
+
+Report = Callable[[Warehouse, OrderFacts], DataFrame]
+
+REPORTS: dict[str, Report] = {
+    "cohort_ltv": lambda w, f: co.cohort_ltv(w.months, w.channels, w.customers, None, totals=f.totals),
+    "buyer_file_health": lambda w, f: co.buyer_file_health(w.customers, w.channels, None, totals=f.totals),
+    "paid_social_audit": lambda w, f: ps.paid_social_audit(w.customers, w.channels, None, w.meta_spend, days=f.kept_days),
+    "holdout_incrementality": lambda w, f: ex.holdout_incrementality(w.mail_assignments, None, days=f.kept_days),
+    "channel_acquisition_summary": lambda w, f: ch.channel_acquisition_summary(w.channels, w.customers),
+    "first_customers_per_channel": lambda w, f: ch.first_customers_per_channel(w.customers, w.channels),
+    "data_quality_report": lambda w, f: qa.data_quality_report(w.customers, w.orders, w.channels, w.months),
+    "cohort_spine": lambda w, f: co.cohort_spine(w.months, w.channels, w.customers),
+    "channel_margin": lambda w, f: ch.channel_margin(w.customers, w.channels, None, totals=f.totals),
+    "monthly_spend": lambda w, f: ch.monthly_spend(w.channel_monthly_spend),
+    "paid_monthly_spend": lambda w, f: ch.paid_monthly_spend(w.channel_monthly_spend),
+    "acquisition_economics": lambda w, f: co.acquisition_economics(
+        w.months, w.channels, w.customers, None, w.channel_monthly_spend, totals=f.totals
     ),
 }
 
@@ -42,10 +67,11 @@ def report_refresh(
     warehouse: Warehouse,
     database: str | None = None,
     location: str | None = None,
-    reports: dict[str, Callable[[Warehouse], DataFrame]] = REPORTS,
+    reports: dict[str, Report] = REPORTS,
 ) -> DataFrame:
     """Compute every report, replace a table of the same name for each, and return ``report, row_count``.
 
+    Orders are summarised once and shared by the reports that need them.
     Reports run one after another; an error in any of them fails the job
     instead of being skipped.  ``location`` places the tables' files under one
     folder (``<location>/<report>``); otherwise they live in the session's
@@ -54,11 +80,12 @@ def report_refresh(
     spark = warehouse.spark
     if database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    facts = OrderFacts.build(warehouse.orders)
     names = []
     for report, build in reports.items():
         name = f"{database}.{report}" if database else report
         path = f"{location.rstrip('/')}/{report}" if location else None
-        table_replace(build(warehouse), name, path)
+        table_replace(build(warehouse, facts), name, path)
         names.append(name)
     manifest = row_count_manifest(spark, names, label="report")
     return manifest.withColumn("report", F.element_at(F.split("report", r"\."), -1))

@@ -53,3 +53,16 @@ def test_report_refresh_writes_twelve_tables_and_reruns_cleanly(spark):
     second = dict(map(tuple, jobs.report_refresh(wh, database="reports_test").collect()))
     assert first == second
     assert spark.table("reports_test.cohort_ltv").count() == first["cohort_ltv"]
+
+
+def test_report_tables_equal_stand_alone_analyses(spark):
+    from acqlens.plans import catalog
+
+    path = data_dir("odd")
+    wh = Warehouse(spark, path)
+    jobs.report_refresh(wh, database="reports_odd")
+    for name in jobs.REPORTS:
+        table = spark.table(f"reports_odd.{name}")
+        alone = getattr(catalog, name)(spark, path)
+        assert table.columns == alone.columns, name
+        assert_same_rows(_rows(table), _rows(alone), table.columns)
