@@ -1,5 +1,5 @@
 -- Per audited reference: child rows whose value has no parent (NULLs counted
--- where the reference requires a value; prospect ids exempt for orders).
+-- where the audited column requires a value; prospect ids exempt for orders).
 SELECT 'customers.acquisition_channel_id' AS child, 'marketing_channels.channel_id' AS parent,
        COUNT(*) AS issue_count
 FROM customers

@@ -13,16 +13,27 @@ from acqlens.sources.csv_io import csv_ingest
 from acqlens.sources.schemas import TABLE_SCHEMAS
 
 
-def table_replace(df: DataFrame, name: str, path: str | None = None, partition_by: list[str] | None = None) -> DataFrame:
+def table_replace(
+    df: DataFrame,
+    name: str,
+    path: str | None = None,
+    partition_by: list[str] | None = None,
+    bucket_by: tuple[int, str] | None = None,
+) -> DataFrame:
     """Create or replace table ``name`` with the rows of ``df``; rerunning leaves the same table.
 
     ``path`` places the table's files in a chosen folder (an external table);
-    without it the table lives in the session's warehouse.  ``df`` must not read
-    from the table it replaces.
+    without it the table lives in the session's warehouse.  ``bucket_by =
+    (n, column)`` hash-buckets and sorts the rows by that column into ``n``
+    buckets, so later aggregations and joins on it reuse the layout instead of
+    shuffling.  ``df`` must not read from the table it replaces.
     """
     writer = df.write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    if bucket_by:
+        buckets, column = bucket_by
+        writer = writer.bucketBy(buckets, column).sortBy(column)
     if path:
         writer = writer.option("path", path)
     writer.saveAsTable(name)
@@ -38,21 +49,29 @@ def row_count_manifest(spark: SparkSession, names: list[str], label: str = "tabl
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
+# The large tables keyed by customer: bucketing them alike co-locates their joins.
+CUSTOMER_KEYED = ("customers", "customer_orders", "mail_assignments", "prospects")
+
+
 def warehouse_load(
     spark: SparkSession,
     csv_dir: str,
     schemas: Mapping[str, StructType] = TABLE_SCHEMAS,
     database: str | None = None,
     suffix: str = ".csv",
+    customer_buckets: int | None = None,
 ) -> DataFrame:
     """Load every warehouse table from ``<csv_dir>/<table><suffix>`` with its declared schema.
 
-    Each table is replaced whole, so a rerun is idempotent.  Returns the rows
-    loaded per table as ``table, row_count``.
+    Each table is replaced whole, so a rerun is idempotent.  With
+    ``customer_buckets`` the customer-keyed tables are bucketed by
+    ``customer_id`` into that many buckets.  Returns the rows loaded per table
+    as ``table, row_count``.
     """
     names = []
     for table, schema in schemas.items():
         name = f"{database}.{table}" if database else table
-        table_replace(csv_ingest(spark, f"{csv_dir.rstrip('/')}/{table}{suffix}", schema), name)
+        bucket = (customer_buckets, "customer_id") if customer_buckets and table in CUSTOMER_KEYED else None
+        table_replace(csv_ingest(spark, f"{csv_dir.rstrip('/')}/{table}{suffix}", schema), name, bucket_by=bucket)
         names.append(name)
     return row_count_manifest(spark, names).withColumn("table", F.element_at(F.split("table", r"\."), -1))

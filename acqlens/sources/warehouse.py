@@ -8,22 +8,38 @@ from acqlens.sources.schemas import TABLE_SCHEMAS
 
 
 class Warehouse:
-    """The marketing warehouse under one folder: ``<root>/<table>.parquet``.
-
-    Each table is read lazily with its declared schema, so only the columns a
-    query uses are scanned and its filters reach the Parquet reader.
+    """The marketing warehouse: one Parquet dataset per table under a folder, or named tables.
+
+    With ``root`` each table is read from ``<root>/<table>.parquet``; with
+    ``database`` from the catalog table ``<database>.<table>`` (for instance as
+    loaded by :func:`acqlens.sources.tables.warehouse_load`, whose large tables
+    can be bucketed by ``customer_id`` so that per-customer aggregates and joins
+    need no shuffle).  Tables are read lazily with their declared columns, so
+    only the columns a query uses are scanned and its filters reach the reader.
     """
 
-    def __init__(self, spark: SparkSession, root: str, suffix: str = ".parquet"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str | None = None,
+        suffix: str = ".parquet",
+        database: str | None = None,
+    ):
+        if (root is None) == (database is None):
+            raise ValueError("give exactly one of root and database")
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = root.rstrip("/") if root else None
         self.suffix = suffix
+        self.database = database
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}{self.suffix}"
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.path(name))
+        schema = TABLE_SCHEMAS[name]
+        if self.database:
+            return self.spark.table(f"{self.database}.{name}").select(*[f.name for f in schema.fields])
+        return self.spark.read.schema(schema).parquet(self.path(name))
 
     @property
     def months(self) -> DataFrame:

@@ -76,3 +76,26 @@ def test_warehouse_load_reports_rows_per_table(spark, scratch_dir):
     manifest = dict(map(tuple, warehouse_load(spark, csv_dir, database="loadtest").collect()))
     assert manifest == {t: wh.table(t).count() for t in TABLE_SCHEMAS}
     assert spark.table("loadtest.customer_orders").schema == TABLE_SCHEMAS["customer_orders"]
+
+
+def test_bucketed_load_removes_the_order_shuffle(spark, scratch_dir):
+    import contextlib
+    import io
+
+    from acqlens.operators.order_summary import customer_order_totals
+
+    src = data_dir("sf0.001")
+    wh = Warehouse(spark, src)
+    csv_dir = os.path.join(scratch_dir, "csv")
+    for t in TABLE_SCHEMAS:
+        csv_export(wh.table(t), f"{csv_dir}/{t}.csv")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS bucketed LOCATION '{scratch_dir}/db'")
+    warehouse_load(spark, csv_dir, database="bucketed", customer_buckets=8).collect()
+    loaded = Warehouse(spark, database="bucketed")
+    totals = customer_order_totals(loaded.orders)
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        totals.explain()
+    assert "Exchange" not in buf.getvalue()
+    want = customer_order_totals(wh.orders)
+    assert sorted(map(tuple, totals.collect())) == sorted(map(tuple, want.collect()))
