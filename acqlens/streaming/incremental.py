@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acqlens.functions.exact import MONEY_SUM, pct
-from acqlens.functions.plan_helpers import bounded_broadcast
+from acqlens.functions.plan_helpers import bounded_broadcast, date_windows_predicate
 from acqlens.operators.cohorts import cohort_ltv_from_totals
 from acqlens.operators.experiments import holdout_incrementality_from_days
 from acqlens.operators.order_summary import customer_order_totals, kept_order_days
@@ -164,12 +164,15 @@ def streaming_holdout_conversions(
 ):
     """Keep holdout lift current as orders stream in; the final result equals ``holdout_incrementality``.
 
-    Only orders of people in the assignment file can matter, so each batch is
-    first cut to those ids (a semi join against the distinct assigned ids).
+    Only orders of people in the assignment file, dated inside some drop's
+    window, can matter, so each batch is first cut to those dates (a literal
+    range filter) and ids (a semi join against the distinct assigned ids).
     """
     people = assignments.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
+    in_windows = date_windows_predicate(assignments, "drop_date", F.col("order_date"), window_days)
 
     def summarize(batch: DataFrame) -> DataFrame:
+        batch = batch if in_windows is None else batch.where(in_windows)
         return kept_order_days(batch).join(people, "customer_id", "left_semi")
 
     return run_incremental(
