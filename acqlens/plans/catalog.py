@@ -209,6 +209,11 @@ def holdout_incremental_totals(spark: SparkSession, warehouse_dir: str) -> DataF
     return ex.holdout_incremental_totals(w.mail_assignments, w.orders)
 
 
+def holdout_lift_significance(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    w = _wh(spark, warehouse_dir)
+    return ex.holdout_lift_significance(w.mail_assignments, w.orders)
+
+
 def holdout_balance(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return ex.holdout_balance(_wh(spark, warehouse_dir).mail_assignments)
 
