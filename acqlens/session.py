@@ -15,8 +15,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Exact arithmetic: overflow and division by zero raise instead of wrapping.
     "spark.sql.ansi.enabled": "true",
-    # Holdout publication replaces only the drops it writes.
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Remove reliable-checkpoint files (shared order summaries) once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

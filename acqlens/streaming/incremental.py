@@ -19,6 +19,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,6 +47,13 @@ class IncrementalState:
     def _snapshot(self, batch_id: int) -> str:
         return f"{self.state_dir}/snapshots/upto={batch_id}"
 
+    def _read_snapshot(self, batch_id: int) -> DataFrame | None:
+        """The snapshot after ``batch_id``, or None when there is none (say, after ``compact_every`` changed)."""
+        try:
+            return self.spark.read.parquet(self._snapshot(batch_id))
+        except AnalysisException:
+            return None
+
     def write_partial(self, partial: DataFrame, batch_id: int) -> None:
         partial.write.mode("overwrite").parquet(f"{self._partials()}/batch_id={batch_id}")
 
@@ -55,13 +63,16 @@ class IncrementalState:
         base = ((batch_id + 1) // k) * k - 1
         if base == batch_id:
             base -= k
+        snapshot = self._read_snapshot(base) if base >= 0 else None
+        if snapshot is None:
+            base = -1
         parts = (
             self.spark.read.parquet(self._partials())
             .where(F.col("batch_id").between(base + 1, batch_id))
             .drop("batch_id")
         )
-        if base >= 0:
-            parts = self.spark.read.parquet(self._snapshot(base)).unionByName(parts)
+        if snapshot is not None:
+            parts = snapshot.unionByName(parts)
         merged = self.merge(parts)
         if (batch_id + 1) % k == 0:
             merged.write.mode("overwrite").parquet(self._snapshot(batch_id))

@@ -108,3 +108,21 @@ def test_replayed_batch_is_not_counted_twice(spark, scratch_dir):
     store.write_partial(part, 0)  # the same batch written again after a failure
     merged = store.state(0)
     assert merged.agg(F.sum("all_orders")).first()[0] == wh.orders.where("customer_id IS NOT NULL").count()
+
+
+def test_state_survives_a_changed_compaction_interval(spark, scratch_dir):
+    wh = Warehouse(spark, data_dir("sf0.001"))
+    from acqlens.operators.order_summary import customer_order_totals
+
+    state_dir = os.path.join(scratch_dir, "state")
+    part = customer_order_totals(wh.orders)
+    first = incremental.IncrementalState(spark, state_dir, incremental.merge_customer_totals, compact_every=2)
+    for batch_id in range(3):
+        first.write_partial(part, batch_id)
+        first.state(batch_id)
+    # Restarted with another interval: the snapshot it would look for does not exist.
+    second = incremental.IncrementalState(spark, state_dir, incremental.merge_customer_totals, compact_every=3)
+    second.write_partial(part, 3)
+    merged = second.state(3)
+    total = wh.orders.where("customer_id IS NOT NULL").count()
+    assert merged.agg(F.sum("all_orders")).first()[0] == 4 * total
