@@ -287,3 +287,130 @@ def first_order_mismatch(customers: DataFrame, orders: DataFrame) -> DataFrame:
             )
         ).alias("c")
     ).select("c.check_name", "c.issue_count")
+
+
+# The campaign types (Paid Social subtypes) the warehouse recognises, in canonical spelling.
+CANONICAL_SUBTYPES = ("buyer_file", "acquisition")
+
+
+def _stack_counts(counts: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Turn one row of named counts into ``check_name, issue_count`` rows, in the given order."""
+    return counts.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(n).alias("check_name"), F.col(n).cast(LONG).alias("issue_count")) for n in names])
+        ).alias("c")
+    ).select("c.check_name", "c.issue_count")
+
+
+def customer_attribute_audit(
+    customers: DataFrame,
+    months: DataFrame,
+    channels: DataFrame,
+    drops: DataFrame,
+    paid_channel_code: str = "paid_social",
+    subtypes: Sequence[str] = CANONICAL_SUBTYPES,
+) -> DataFrame:
+    """Customers rows whose stored attributes disagree with each other or with the dimensions.
+
+    One row per check, counting customers rows (repeats count again):
+
+    - ``month_id_off_date``: the month id exists but its month does not hold the first-order date;
+    - ``channel_code_mismatch``: the channel id exists but the stored code is NULL or not that channel's code;
+    - ``paid_social_subtype_missing`` / ``_noncanonical`` / ``_unknown``: a Paid Social row whose
+      subtype is NULL, differs from a known subtype only by case or spaces, or is something else;
+    - ``subtype_on_other_channel``: a subtype on a row of another known channel;
+    - ``campaign_missing``: no campaign tag;
+    - ``campaign_tag_mismatch``: a tag that differs from the one derived from code, subtype and
+      month, unless it names a mail drop (promoted prospects carry their drop id).
+    """
+    from acqlens.operators.prepare import campaign_tag_column
+
+    m = bounded_broadcast(
+        months.select(F.col("month_id").alias("acquisition_month_id"), "month_start", "month_end")
+    )
+    c = bounded_broadcast(
+        channels.select(F.col("channel_id").alias("acquisition_channel_id"), F.col("channel_code").alias("dim_code"))
+    )
+    d = bounded_broadcast(drops.select(F.col("drop_id").alias("acquisition_utm_campaign")).distinct())
+    rows = (
+        customers.join(m, "acquisition_month_id", "left")
+        .join(c, "acquisition_channel_id", "left")
+        .join(d.withColumn("_names_drop", F.lit(True)), "acquisition_utm_campaign", "left")
+    )
+    subtype = F.col("paid_social_subtype")
+    is_paid = F.col("dim_code") == paid_channel_code
+    cleaned = F.lower(F.trim(subtype))
+    derived = campaign_tag_column(F.col("acquisition_channel_code"), subtype, F.col("first_order_date"))
+    names = [
+        "month_id_off_date",
+        "channel_code_mismatch",
+        "paid_social_subtype_missing",
+        "paid_social_subtype_noncanonical",
+        "paid_social_subtype_unknown",
+        "subtype_on_other_channel",
+        "campaign_missing",
+        "campaign_tag_mismatch",
+    ]
+    counts = rows.agg(
+        F.count_if(
+            F.col("month_start").isNotNull()
+            & ~F.col("first_order_date").between(F.col("month_start"), F.col("month_end"))
+        ).alias(names[0]),
+        F.count_if(
+            F.col("dim_code").isNotNull()
+            & (F.col("acquisition_channel_code").isNull() | (F.col("acquisition_channel_code") != F.col("dim_code")))
+        ).alias(names[1]),
+        F.count_if(is_paid & subtype.isNull()).alias(names[2]),
+        F.count_if(is_paid & ~subtype.isin(list(subtypes)) & cleaned.isin(list(subtypes))).alias(names[3]),
+        F.count_if(is_paid & ~cleaned.isin(list(subtypes))).alias(names[4]),
+        F.count_if(F.col("dim_code").isNotNull() & ~is_paid & subtype.isNotNull()).alias(names[5]),
+        F.count_if(F.col("acquisition_utm_campaign").isNull()).alias(names[6]),
+        F.count_if(
+            F.col("acquisition_utm_campaign").isNotNull()
+            & derived.isNotNull()
+            & (F.col("acquisition_utm_campaign") != derived)
+            & F.col("_names_drop").isNull()
+        ).alias(names[7]),
+    )
+    return _stack_counts(counts, names)
+
+
+def meta_spend_audit(meta_spend: DataFrame, types: Sequence[str] = CANONICAL_SUBTYPES) -> DataFrame:
+    """Ad-platform spend rows that need attention before they are trusted.
+
+    One row per check, counting meta_spend rows (repeats count again):
+
+    - ``noncanonical_campaign_type``: a known type written with other case or spaces;
+    - ``other_campaign_type``: a type that is not a known one even after trimming and lower-casing;
+    - ``missing_tag`` / ``tag_mismatch``: no campaign tag, or one that is not exactly
+      ``meta_<type>_<yyyy_MM>`` of the row's type and date (other case, suffixes);
+    - ``null_spend``, ``zero_spend``, ``null_purchases``;
+    - ``repeated_rows``: rows minus distinct rows (exact copies, NULLs equal).
+    """
+    ctype = F.col("campaign_type")
+    cleaned = F.lower(F.trim(ctype))
+    expected_tag = F.concat(F.lit("meta_"), ctype, F.lit("_"), F.date_format("spend_date", "yyyy_MM"))
+    names = [
+        "noncanonical_campaign_type",
+        "other_campaign_type",
+        "missing_tag",
+        "tag_mismatch",
+        "null_spend",
+        "zero_spend",
+        "null_purchases",
+        "repeated_rows",
+    ]
+    copies = meta_spend.groupBy(*meta_spend.columns).agg(F.count(F.lit(1)).alias("n"))
+    counts = copies.agg(
+        F.sum(F.when(~ctype.isin(list(types)) & cleaned.isin(list(types)), F.col("n")).otherwise(0)).alias(names[0]),
+        F.sum(F.when(~cleaned.isin(list(types)), F.col("n")).otherwise(0)).alias(names[1]),
+        F.sum(F.when(F.col("utm_campaign").isNull(), F.col("n")).otherwise(0)).alias(names[2]),
+        F.sum(
+            F.when(F.col("utm_campaign").isNotNull() & (F.col("utm_campaign") != expected_tag), F.col("n")).otherwise(0)
+        ).alias(names[3]),
+        F.sum(F.when(F.col("spend").isNull(), F.col("n")).otherwise(0)).alias(names[4]),
+        F.sum(F.when(F.col("spend") == 0, F.col("n")).otherwise(0)).alias(names[5]),
+        F.sum(F.when(F.col("platform_reported_purchases").isNull(), F.col("n")).otherwise(0)).alias(names[6]),
+        F.sum(F.col("n") - 1).alias(names[7]),
+    )
+    return _stack_counts(counts.na.fill(0), names)

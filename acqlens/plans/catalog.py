@@ -291,6 +291,15 @@ def quality_issue_details(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return qa.quality_issue_details(w.customers, w.orders, w.channels, w.months)
 
 
+def customer_attribute_audit(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    w = _wh(spark, warehouse_dir)
+    return qa.customer_attribute_audit(w.customers, w.months, w.channels, w.mail_drops)
+
+
+def meta_spend_audit(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    return qa.meta_spend_audit(_wh(spark, warehouse_dir).meta_spend)
+
+
 def first_order_mismatch(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     w = _wh(spark, warehouse_dir)
     return qa.first_order_mismatch(w.customers, w.orders)
