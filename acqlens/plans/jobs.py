@@ -33,14 +33,19 @@ class OrderFacts:
     def build(orders: DataFrame) -> OrderFacts:
         """Summarise orders in one pass, cut to a checkpoint when the session names a checkpoint folder.
 
-        The per-(customer, day) summary is written once to the shared checkpoint
-        folder, so the reports that follow read it instead of rescanning orders,
-        and a lost executor costs a re-read rather than a recomputation.
+        The per-(customer, day) summary and the per-customer totals derived from
+        it are written once to the shared checkpoint folder, so the reports that
+        follow read them instead of rescanning orders, and a lost executor costs
+        a re-read rather than a recomputation.
         """
         days = order_days(orders)
-        if orders.sparkSession.sparkContext.getCheckpointDir():
+        reliable = bool(orders.sparkSession.sparkContext.getCheckpointDir())
+        if reliable:
             days = days.checkpoint(eager=True)
-        return OrderFacts(customer_totals_from_days(days), kept_days_from_order_days(days))
+        totals = customer_totals_from_days(days)
+        if reliable:
+            totals = totals.checkpoint(eager=True)
+        return OrderFacts(totals, kept_days_from_order_days(days))
 
 
 Report = Callable[[Warehouse, OrderFacts], DataFrame]
