@@ -66,3 +66,18 @@ def test_report_tables_equal_stand_alone_analyses(spark):
         alone = getattr(catalog, name)(spark, path)
         assert table.columns == alone.columns, name
         assert_same_rows(_rows(table), _rows(alone), table.columns)
+
+
+def test_warehouse_prepare_manifest_counts_each_prepared_table(spark):
+    wh = Warehouse(spark, data_dir("sf0.001"))
+    manifest = dict(map(tuple, jobs.warehouse_prepare(spark, wh, database="prepared_test").collect()))
+    audience = pr.mail_audience(wh.mail_drops, wh.customers, wh.prospects)
+    assert manifest == {
+        "months": pr.order_calendar(wh.orders).count(),
+        "customers_resolved": wh.customers.count(),
+        "mail_audience": audience.count(),
+        "holdout_assignment": pr.holdout_assignment(audience).count(),
+        "promoted_prospects": pr.promote_prospects(wh.mail_assignments, wh.orders, wh.customers, wh.months, wh.channels).count(),
+        "daily_spend_grid": pr.daily_spend_grid(wh.meta_spend).count(),
+        "monthly_spend_grid": wh.months.count() * wh.channels.count(),
+    }

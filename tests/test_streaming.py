@@ -126,3 +126,24 @@ def test_state_survives_a_changed_compaction_interval(spark, scratch_dir):
     merged = second.state(3)
     total = wh.orders.where("customer_id IS NOT NULL").count()
     assert merged.agg(F.sum("all_orders")).first()[0] == 4 * total
+
+
+def test_streaming_quality_counts_equal_batch(spark, scratch_dir):
+    from acqlens.operators import quality as qa
+
+    wh = Warehouse(spark, data_dir("odd"))
+    source = os.path.join(scratch_dir, "src")
+    result = os.path.join(scratch_dir, "result")
+    for _ in _deliver(wh.orders, source, 2):
+        incremental.streaming_quality_counts(
+            file_stream(spark, source, CUSTOMER_ORDERS, max_files_per_trigger=1),
+            wh.customers,
+            wh.channels,
+            os.path.join(scratch_dir, "state"),
+            result,
+            os.path.join(scratch_dir, "ckpt"),
+            compact_every=2,
+        ).awaitTermination()
+    got = dict(map(tuple, spark.read.parquet(result).collect()))
+    report = dict(map(tuple, qa.data_quality_report(wh.customers, wh.orders, wh.channels, wh.months).collect()))
+    assert got == {k: report[k] for k in ("orphan_orders", "size_exchange_order_share_pct", "orders_missing_channel_dim")}
