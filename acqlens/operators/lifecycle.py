@@ -33,6 +33,7 @@ def _cohort_members(customers: DataFrame, months: DataFrame, channels: DataFrame
 
 
 def _calendar_end(months: DataFrame) -> DataFrame:
+    """The calendar's last month start: a global aggregate, so always exactly one row (safe to broadcast)."""
     return months.agg(F.max("month_start").alias("calendar_end"))
 
 
