@@ -147,3 +147,18 @@ def test_streaming_quality_counts_equal_batch(spark, scratch_dir):
     got = dict(map(tuple, spark.read.parquet(result).collect()))
     report = dict(map(tuple, qa.data_quality_report(wh.customers, wh.orders, wh.channels, wh.months).collect()))
     assert got == {k: report[k] for k in ("orphan_orders", "size_exchange_order_share_pct", "orders_missing_channel_dim")}
+
+
+def test_csv_arrivals_ingest_exactly_once(spark, scratch_dir):
+    from acqlens.sources.csv_io import csv_export
+
+    orders = Warehouse(spark, data_dir("sf0.001")).orders
+    source, target, ckpt = (os.path.join(scratch_dir, p) for p in ("src", "target", "ckpt"))
+    halves = [orders.where(F.col("order_date") < "2024-01-01"), orders.where(F.col("order_date") >= "2024-01-01")]
+    for i, part in enumerate(halves):
+        csv_export(part, os.path.join(source, f"arrival={i}"))
+    # Arrivals land in their own sub-folders; the stream reads them through a glob.
+    order_stream_ingest(file_stream(spark, os.path.join(source, "arrival=*"), CUSTOMER_ORDERS, fmt="csv"), target, ckpt).awaitTermination()
+    order_stream_ingest(file_stream(spark, os.path.join(source, "arrival=*"), CUSTOMER_ORDERS, fmt="csv"), target, ckpt).awaitTermination()
+    got = spark.read.schema(CUSTOMER_ORDERS).parquet(target)
+    assert_same_rows(_rows(got), _rows(orders), got.columns)
