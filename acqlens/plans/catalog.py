@@ -350,7 +350,6 @@ def monthly_spend_grid(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 # Jobs that write tables ---------------------------------------------------
 
 REPORTS_DATABASE = "acqlens_reports"
-PREPARED_DATABASE = "acqlens_prepared"
 
 
 def report_refresh(spark: SparkSession, warehouse_dir: str) -> DataFrame:
@@ -358,10 +357,3 @@ def report_refresh(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     from acqlens.plans.jobs import report_refresh as refresh
 
     return refresh(_wh(spark, warehouse_dir), database=REPORTS_DATABASE)
-
-
-def warehouse_prepare(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    """Rebuild the prepared tables in the ``acqlens_prepared`` database; returns rows per table."""
-    from acqlens.plans.jobs import warehouse_prepare as prepare
-
-    return prepare(spark, _wh(spark, warehouse_dir), database=PREPARED_DATABASE)

@@ -19,6 +19,7 @@ from acqlens.operators import paid_social as ps
 from acqlens.operators import prepare as pr
 from acqlens.operators import quality as qa
 from acqlens.operators.order_summary import customer_totals_from_days, kept_days_from_order_days, order_days
+from acqlens.sources.csv_io import csv_export
 from acqlens.sources.tables import row_count_manifest, table_replace
 from acqlens.sources.warehouse import Warehouse
 
@@ -96,42 +97,49 @@ def report_refresh(
     return manifest.withColumn("report", F.element_at(F.split("report", r"\."), -1))
 
 
+PREPARE_STEPS: dict[str, Callable[[Warehouse], DataFrame]] = {
+    "month_dimension": lambda w: pr.order_calendar(w.orders),
+    "daily_spend_grid": lambda w: pr.daily_spend_grid(w.meta_spend),
+    "assign_cohort": lambda w: pr.assign_cohort(w.customers, w.months, w.channels),
+    "campaign_tag": lambda w: pr.campaign_tag(w.customers),
+    "mail_audience": lambda w: pr.mail_audience(w.mail_drops, w.customers, w.prospects),
+    "holdout_assignment": lambda w: pr.holdout_assignment(pr.mail_audience(w.mail_drops, w.customers, w.prospects)),
+    "promote_prospects": lambda w: pr.promote_prospects(
+        w.mail_assignments, w.orders, w.customers, w.months, w.channels
+    ),
+    "monthly_spend_grid": lambda w: pr.monthly_spend_grid(w.channel_monthly_spend, w.months, w.channels),
+}
+
+
 def warehouse_prepare(
     spark: SparkSession,
     raw: Warehouse,
+    csv_dir: str,
     database: str | None = None,
     location: str | None = None,
+    steps: dict[str, Callable[[Warehouse], DataFrame]] = PREPARE_STEPS,
 ) -> DataFrame:
-    """Derive the prepared warehouse tables from raw inputs and return ``table, row_count``.
-
-    Builds the calendar from the order history, re-resolves customers' cohort
-    ids and campaign tags, the mail audiences and their holdout assignments,
-    the prospects promoted by their responses, and the complete daily and
-    monthly spend grids.
+    """Run the eight preparation steps over the raw tables; write each as a table and as CSV.
+
+    The steps are the calendar from the order history, the daily spend grid,
+    re-resolved cohort ids, rebuilt campaign tags, the mail audiences, their
+    holdout assignments, the prospects promoted by their responses, and the
+    monthly spend grid.  Each result replaces a table of the step's name and
+    is exported as headered CSV to ``<csv_dir>/<step>`` (replacing that
+    folder's content), with its columns in order.  A failing step fails the
+    job.  Returns ``table_name, row_count``, counted from the written tables.
     """
     if database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    months = pr.order_calendar(raw.orders)
-    audience = pr.mail_audience(raw.mail_drops, raw.customers, raw.prospects)
-    built = {
-        "months": months,
-        "customers_resolved": pr.campaign_tag(pr.assign_cohort(raw.customers, raw.months, raw.channels)),
-        "mail_audience": audience,
-        "holdout_assignment": pr.holdout_assignment(audience),
-        "promoted_prospects": pr.promote_prospects(
-            raw.mail_assignments, raw.orders, raw.customers, raw.months, raw.channels
-        ),
-        "daily_spend_grid": pr.daily_spend_grid(raw.meta_spend),
-        "monthly_spend_grid": pr.monthly_spend_grid(raw.channel_monthly_spend, raw.months, raw.channels),
-    }
     names = []
-    for table, df in built.items():
-        name = f"{database}.{table}" if database else table
-        path = f"{location.rstrip('/')}/{table}" if location else None
-        table_replace(df, name, path)
+    for step, build in steps.items():
+        name = f"{database}.{step}" if database else step
+        path = f"{location.rstrip('/')}/{step}" if location else None
+        table = table_replace(build(raw), name, path)
+        csv_export(table, f"{csv_dir.rstrip('/')}/{step}")
         names.append(name)
-    manifest = row_count_manifest(spark, names)
-    return manifest.withColumn("table", F.element_at(F.split("table", r"\."), -1))
+    manifest = row_count_manifest(spark, names, label="table_name")
+    return manifest.withColumn("table_name", F.element_at(F.split("table_name", r"\."), -1))
 
 
 def promote_prospects_merge(

@@ -63,15 +63,25 @@ def warehouse_load(
 ) -> DataFrame:
     """Load every warehouse table from ``<csv_dir>/<table><suffix>`` with its declared schema.
 
-    Each table is replaced whole, so a rerun is idempotent.  With
+    Every file is parsed in full first: a value that does not fit its column
+    fails the load with the table named, before any table is touched.  Only
+    then is each named table replaced whole, so a rerun is idempotent.  With
     ``customer_buckets`` the customer-keyed tables are bucketed by
-    ``customer_id`` into that many buckets.  Returns the rows loaded per table
-    as ``table, row_count``.
+    ``customer_id`` into that many buckets.  Returns ``table_name, row_count``.
     """
+    sources = {
+        table: csv_ingest(spark, f"{csv_dir.rstrip('/')}/{table}{suffix}", schema) for table, schema in schemas.items()
+    }
+    for table, df in sources.items():
+        try:
+            df.write.format("noop").mode("overwrite").save()
+        except Exception as err:
+            raise ValueError(f"warehouse load failed on table {table}: {err}") from err
     names = []
-    for table, schema in schemas.items():
+    for table, df in sources.items():
         name = f"{database}.{table}" if database else table
         bucket = (customer_buckets, "customer_id") if customer_buckets and table in CUSTOMER_KEYED else None
-        table_replace(csv_ingest(spark, f"{csv_dir.rstrip('/')}/{table}{suffix}", schema), name, bucket_by=bucket)
+        table_replace(df, name, bucket_by=bucket)
         names.append(name)
-    return row_count_manifest(spark, names).withColumn("table", F.element_at(F.split("table", r"\."), -1))
+    manifest = row_count_manifest(spark, names, label="table_name")
+    return manifest.withColumn("table_name", F.element_at(F.split("table_name", r"\."), -1))

@@ -99,3 +99,25 @@ def test_bucketed_load_removes_the_order_shuffle(spark, scratch_dir):
     assert "Exchange" not in buf.getvalue()
     want = customer_order_totals(wh.orders)
     assert sorted(map(tuple, totals.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_load_fails_naming_the_table_and_replaces_nothing(spark, scratch_dir):
+    src = data_dir("sf0.001")
+    wh = Warehouse(spark, src)
+    csv_dir = os.path.join(scratch_dir, "csv")
+    for t in TABLE_SCHEMAS:
+        csv_export(wh.table(t), f"{csv_dir}/{t}.csv")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS failing LOCATION '{scratch_dir}/db'")
+    warehouse_load(spark, csv_dir, database="failing").collect()
+    before = spark.table("failing.months").count()
+    # A made-up corrupt file: a month id that is not a number.
+    bad_dir = os.path.join(scratch_dir, "csv_bad")
+    for t in TABLE_SCHEMAS:
+        if t != "prospects":
+            csv_export(wh.table(t).limit(3), f"{bad_dir}/{t}.csv")
+    os.makedirs(f"{bad_dir}/prospects.csv")
+    with open(f"{bad_dir}/prospects.csv/part-0.csv", "w", encoding="utf-8") as fh:
+        fh.write("customer_id,list_source,added_date\nnot-a-number,rental,2024-01-01\n")
+    with pytest.raises(ValueError, match="prospects"):
+        warehouse_load(spark, bad_dir, database="failing")
+    assert spark.table("failing.months").count() == before

@@ -68,16 +68,27 @@ def test_report_tables_equal_stand_alone_analyses(spark):
         assert_same_rows(_rows(table), _rows(alone), table.columns)
 
 
-def test_warehouse_prepare_manifest_counts_each_prepared_table(spark):
+def test_warehouse_prepare_writes_eight_tables_and_csv(spark, scratch_dir):
+    from acqlens.sources.csv_io import csv_ingest
+
     wh = Warehouse(spark, data_dir("sf0.001"))
-    manifest = dict(map(tuple, jobs.warehouse_prepare(spark, wh, database="prepared_test").collect()))
+    csv_dir = os.path.join(scratch_dir, "csv")
+    manifest = dict(map(tuple, jobs.warehouse_prepare(spark, wh, csv_dir, database="prepared_test").collect()))
     audience = pr.mail_audience(wh.mail_drops, wh.customers, wh.prospects)
     assert manifest == {
-        "months": pr.order_calendar(wh.orders).count(),
-        "customers_resolved": wh.customers.count(),
+        "month_dimension": pr.order_calendar(wh.orders).count(),
+        "daily_spend_grid": pr.daily_spend_grid(wh.meta_spend).count(),
+        "assign_cohort": wh.customers.count(),
+        "campaign_tag": wh.customers.count(),
         "mail_audience": audience.count(),
         "holdout_assignment": pr.holdout_assignment(audience).count(),
-        "promoted_prospects": pr.promote_prospects(wh.mail_assignments, wh.orders, wh.customers, wh.months, wh.channels).count(),
-        "daily_spend_grid": pr.daily_spend_grid(wh.meta_spend).count(),
+        "promote_prospects": pr.promote_prospects(wh.mail_assignments, wh.orders, wh.customers, wh.months, wh.channels).count(),
         "monthly_spend_grid": wh.months.count() * wh.channels.count(),
     }
+    for step, rows in manifest.items():
+        table = spark.table(f"prepared_test.{step}")
+        back = csv_ingest(spark, os.path.join(csv_dir, step), table.schema)
+        assert back.columns == table.columns
+        assert back.count() == rows
+    again = dict(map(tuple, jobs.warehouse_prepare(spark, wh, csv_dir, database="prepared_test").collect()))
+    assert again == manifest
