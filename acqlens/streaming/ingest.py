@@ -29,14 +29,17 @@ def file_stream(
     return reader.load(source_dir)
 
 
-def order_stream_ingest(stream: DataFrame, target_path: str, checkpoint: str, available_now: bool = True):
-    """Append every arriving row to the Parquet table at ``target_path``, exactly once.
-
-    The file sink records each committed batch in its own log and the source
-    offsets live in ``checkpoint``, so after a stop at any point a restart
-    neither loses nor duplicates rows.  Rows are never dropped for lateness:
-    there is no watermark.  Returns the started query.
+def order_stream_ingest(
+    stream: DataFrame, target: str, checkpoint: str, available_now: bool = True, as_table: bool = False
+):
+    """Append every arriving row to a Parquet target, exactly once.
+
+    ``target`` is a folder, or with ``as_table`` the name of a catalog table
+    (created on first use).  The file sink records each committed batch in its
+    own log and the source offsets live in ``checkpoint``, so after a stop at
+    any point a restart neither loses nor duplicates rows.  Rows are never
+    dropped for lateness: there is no watermark.  Returns the started query.
     """
     writer = stream.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start(target_path)
+    return writer.toTable(target) if as_table else writer.start(target)

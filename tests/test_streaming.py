@@ -162,3 +162,16 @@ def test_csv_arrivals_ingest_exactly_once(spark, scratch_dir):
     order_stream_ingest(file_stream(spark, os.path.join(source, "arrival=*"), CUSTOMER_ORDERS, fmt="csv"), target, ckpt).awaitTermination()
     got = spark.read.schema(CUSTOMER_ORDERS).parquet(target)
     assert_same_rows(_rows(got), _rows(orders), got.columns)
+
+
+def test_ingest_into_a_named_table(spark, scratch_dir):
+    orders = Warehouse(spark, data_dir("sf0.001")).orders
+    source, ckpt = os.path.join(scratch_dir, "src"), os.path.join(scratch_dir, "ckpt")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS ingest_test LOCATION '{scratch_dir}/db'")
+    for _ in _deliver(orders, source, 2):
+        order_stream_ingest(
+            file_stream(spark, source, CUSTOMER_ORDERS), "ingest_test.orders", ckpt, as_table=True
+        ).awaitTermination()
+    got = spark.table("ingest_test.orders")
+    assert got.schema == CUSTOMER_ORDERS
+    assert_same_rows(_rows(got), _rows(orders), got.columns)
