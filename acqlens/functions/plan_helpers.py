@@ -1,4 +1,4 @@
-"""Plan-shaping helpers: size-checked broadcasts and skew-safe top-k."""
+"""Plan-shaping helpers: size-checked broadcasts, skew-safe top-k and hot-key salted joins."""
 
 from __future__ import annotations
 
@@ -42,6 +42,61 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> Dat
     return F.broadcast(df) if n <= max_rows else df
 
 
+# A key is heavy when it holds more than 1/HEAVY_KEY_LIMIT of a table's rows,
+# so fewer than HEAVY_KEY_LIMIT keys can be heavy and their list is safe to
+# broadcast.  Keys below HEAVY_KEY_MIN_ROWS rows fit one task and stay unsalted.
+HEAVY_KEY_LIMIT = 1_000
+HEAVY_KEY_MIN_ROWS = 1_000_000
+SALT_BUCKETS = 64
+
+
+def heavy_keys(
+    df: DataFrame, key: str, max_keys: int = HEAVY_KEY_LIMIT, min_rows: int = HEAVY_KEY_MIN_ROWS
+) -> list:
+    """The values of ``key`` holding more than ``1/max_keys`` of ``df``'s rows and at least ``min_rows``.
+
+    Fewer than ``max_keys`` values can pass, so the list brought back is
+    bounded whatever the data size.  The per-key counts combine map-side
+    before their shuffle; NULL keys are never heavy since they never match a
+    join.
+    """
+    threshold = max(min_rows, df.count() // max_keys + 1)
+    rows = (
+        df.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .where(F.col("_rows") >= threshold)
+        .select(key)
+        .collect()
+    )
+    return sorted(r[0] for r in rows)
+
+
+def salted_join(
+    narrow: DataFrame,
+    wide: DataFrame,
+    key: str,
+    heavy: Sequence,
+    spread_by: str,
+    buckets: int = SALT_BUCKETS,
+) -> DataFrame:
+    """Inner equi-join on ``key`` whose ``heavy`` keys are split over ``buckets`` tasks.
+
+    ``wide`` rows of a heavy key go to a bucket chosen by a hash of
+    ``spread_by`` (deterministic, so a lost task recomputes the same split);
+    ``narrow`` rows of a heavy key are copied once per bucket, so every pair
+    still meets exactly once.  Other keys keep bucket 0.  ``heavy`` is the
+    bounded list from :func:`heavy_keys`; when it is empty this is a plain join.
+    """
+    if not heavy:
+        return narrow.join(wide, key)
+    is_hot = F.col(key).isin(list(heavy))
+    every_bucket = F.sequence(F.lit(0), F.lit(buckets - 1))
+    narrow_salted = narrow.withColumn("_salt", F.explode(F.when(is_hot, every_bucket).otherwise(F.array(F.lit(0)))))
+    spread = F.pmod(F.xxhash64(F.col(spread_by)), F.lit(buckets)).cast("int")
+    wide_salted = wide.withColumn("_salt", F.when(is_hot, spread).otherwise(F.lit(0)))
+    return narrow_salted.join(wide_salted, [key, "_salt"]).drop("_salt")
+
 def top_k_per_group(
     df: DataFrame,
     by: Sequence[str],

@@ -23,6 +23,7 @@ from acqlens.sources.csv_io import csv_export
 from acqlens.sources.tables import row_count_manifest, table_replace
 from acqlens.sources.warehouse import Warehouse
 
+
 @dataclass(frozen=True)
 class OrderFacts:
     """Order summaries shared by several reports: per customer, and kept orders per customer and day."""

@@ -160,3 +160,26 @@ def test_duplicate_customer_rows_multiply_ltv(spark):
     assert [r[3:] for r in got] == [(2, 30.0, 4.0, 100.0)]
     assert B.rows_of(co.customer_value(orders, cust)) == [(1, 30.0, 4, 2)]
     assert B.rows_of(qa.duplicate_customers(cust)) == [("duplicate_customers", 1.0)]
+
+
+def test_salted_segment_join_keeps_every_pair_of_a_hot_customer(spark):
+    # Made-up rows: customer 1 holds most orders and has two member rows; a NULL
+    # customer id and a non-member customer must not pair with anyone.
+    cust = B.customers(
+        spark,
+        [
+            (1, "2024-01-10", 2, 1, "paid_social", "buyer_file", None),
+            (1, "2024-01-10", 2, 1, "paid_social", "buyer_file", None),
+            (2, "2024-01-12", 2, 1, "paid_social", "acquisition", None),
+            (3, "2024-01-12", 1, 1, "direct_mail", None, None),
+        ],
+    )
+    hot = [(i, 1, "2024-01-10" if i % 3 else "2024-02-01", 10 + i, 5, 0, 2) for i in range(1, 61)]
+    rest = [(100, 2, "2024-01-12", 7, 3, 0, 2), (101, 3, "2024-01-12", 9, 4, 0, 1), (102, None, "2024-01-12", 5, 1, 0, 2)]
+    orders = B.orders(spark, hot + rest + [(103, 1, "2024-01-11", 4, 1, 1, 2)])
+    salted = ps.segment_orders(cust, B.channels(spark), orders, heavy_share_limit=2, heavy_min_rows=1)
+    plain = ps.segment_orders(cust, B.channels(spark), orders, heavy_min_rows=10**12)
+    got = sorted(B.rows_of(salted))
+    assert got == sorted(B.rows_of(plain))
+    assert len(got) == 2 * 60 + 1
+    assert {r[1] for r in got} == set(range(1, 61)) | {100}
