@@ -33,7 +33,7 @@ KEY_BYTES = 16
 #: Bytes of text handled at a time.
 RUN_BYTES = 2_000_000
 #: Bytes of the corpus whose keys meet in one bucket, and of those whose shared stretches do.
-KEY_BUCKET, STRETCH_BUCKET = 32_000_000, 16_000_000
+KEY_BUCKET, STRETCH_BUCKET = 32_000_000, 4_000_000
 _ODD = [np.uint64(c) for c in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93)]
 
 
@@ -123,9 +123,9 @@ def shared_keys(docs: DataFrame, window: int, buckets: int) -> DataFrame:
             rows = []
             # Shared within the batch: settled here, and other batches only learn that the key occurs (document -1).
             known = several[group]
-            short = (keys & SHORT).astype("<u4")
+            settled = (keys[known] & SHORT).astype("<u4")
             for doc_id, at in _split(doc[known]):
-                rows.append((doc_id % buckets, np.array([doc_id], "<i8").tobytes(), b"!" + short[known][at].tobytes()))
+                rows.append((doc_id % buckets, np.array([doc_id], "<i8").tobytes(), b"!" + settled[at].tobytes()))
             single, owners = keys[first], np.where(several, -1, doc[first])
             for bucket, at in _split(_bucket(single, buckets)):
                 rows.append((bucket, owners[at].astype("<i8").tobytes(), (single[at] & SHORT).astype("<u4").tobytes()))
@@ -156,22 +156,21 @@ def _record(rows: list[tuple], types: list[pa.DataType], schema: str) -> pa.Reco
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], [f.split()[0] for f in schema.split(", ")])
 
 
-def equal_windows(data: bytes, first: np.ndarray, window: int) -> np.ndarray:
-    """A bucket number for every offset in ``first``; windows there are equal if and only if their numbers are.
+def repeated_windows(data: bytes, first: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """(positions in ``first``, bucket numbers) of the offsets whose windows occur again; equal numbers mean equal windows.
 
-    Buckets of 8-byte strings are refined by the buckets found 8, 16, ... bytes later.
-    Offsets whose window is alone in its bucket are settled and leave the work; their number never changes.
+    Buckets of equal 8-byte strings are numbered once.  A window starts in the bucket of
+    its first 8 bytes, and is refined by the buckets at later offsets until all its bytes are
+    covered.  Windows alone in their bucket are settled and leave the work.
     """
-    _, bucket = np.unique(eight_bytes(data), return_inverse=True)
-    depth, fresh = 8, len(bucket) + 1
-    while depth < window:
-        step = min(depth, window - depth)
-        # Every suffix that a later refinement may look at is refined, not only those in question.
-        here = np.arange(len(bucket) - step)
-        pair = bucket[here] * fresh + bucket[here + step]
-        _, refined = np.unique(pair, return_inverse=True)
-        bucket, depth = refined, depth + step
-    return bucket[first]
+    _, strings = np.unique(eight_bytes(data), return_inverse=True)
+    kinds = int(strings.max()) + 1
+    active, bucket = np.arange(len(first)), strings[first]
+    for offset in [*range(8, window - 8, 8), window - 8]:
+        _, bucket, size = np.unique(bucket * kinds + strings[first[active] + offset], return_inverse=True, return_counts=True)
+        several = size[bucket] > 1
+        active, bucket = active[several], bucket[several]
+    return active, bucket
 
 
 STRETCHES = "bucket long, docs binary, starts binary, counts binary, data binary"
@@ -231,11 +230,13 @@ def repeated_spans(docs: DataFrame, window: int, buckets: int) -> DataFrame:
             length = count + window - 1
             stretch = np.repeat(np.arange(len(count)), count)
             offset = np.arange(len(stretch)) - np.repeat(count.cumsum() - count, count)
-            bucket = equal_windows(b"".join(rows["data"][i] for i in open_), (length.cumsum() - length)[stretch] + offset, window)
-            doc = who[stretch, 0]
-            least = np.full(bucket.max() + 1, np.iinfo(np.int64).max)
+            first = (length.cumsum() - length)[stretch] + offset
+            again, bucket = repeated_windows(b"".join(rows["data"][i] for i in open_), first, window)
+            doc = who[stretch[again], 0]
+            least = np.full(int(bucket.max(initial=-1)) + 1, np.iinfo(np.int64).max)
             np.minimum.at(least, bucket, doc)
-            hit = doc > least[bucket]
+            hit = np.zeros(len(stretch), bool)
+            hit[again] = doc > least[bucket]
             begins = hit & ~np.append(False, hit[:-1] & (stretch[1:] == stretch[:-1]))
             ends = hit & ~np.append(hit[1:] & (stretch[1:] == stretch[:-1]), False)
             a, b = np.flatnonzero(begins), np.flatnonzero(ends)
