@@ -34,6 +34,8 @@ KEY_BYTES = 16
 RUN_BYTES = 2_000_000
 #: Bytes of the corpus whose keys meet in one bucket, and of those whose shared stretches do.
 KEY_BUCKET, STRETCH_BUCKET = 32_000_000, 4_000_000
+#: Text packs better with entropy coding than with the codec that shuffles use by default.
+CODEC = "zstd"
 _ODD = [np.uint64(c) for c in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93)]
 
 
@@ -212,6 +214,7 @@ def repeated_spans(docs: DataFrame, window: int, buckets: int) -> DataFrame:
                     at = some[at]
                     who = np.stack([ids[owner[at]], tags[owner[at]]], axis=1).astype("<i8").tobytes()
                     data = None if is_settled else b"".join(texts[o][a : a + n + window - 1] for o, a, n in zip(owner[at], start[at], count[at]))
+                    data = data and pa.compress(data, CODEC, asbytes=True)
                     rows.append((bucket, who, start[at].astype("<u4").tobytes(), count[at].astype("<u4").tobytes(), data))
             yield _record(rows, [pa.int64(), *[pa.binary()] * 4], STRETCHES)
 
@@ -231,7 +234,9 @@ def repeated_spans(docs: DataFrame, window: int, buckets: int) -> DataFrame:
             stretch = np.repeat(np.arange(len(count)), count)
             offset = np.arange(len(stretch)) - np.repeat(count.cumsum() - count, count)
             first = (length.cumsum() - length)[stretch] + offset
-            again, bucket = repeated_windows(b"".join(rows["data"][i] for i in open_), first, window)
+            sizes = [int((np.frombuffer(rows["counts"][i], "<u4") + np.uint32(window - 1)).sum()) for i in open_]
+            data = b"".join(pa.decompress(rows["data"][i], size, CODEC, asbytes=True) for i, size in zip(open_, sizes))
+            again, bucket = repeated_windows(data, first, window)
             doc = who[stretch[again], 0]
             least = np.full(int(bucket.max(initial=-1)) + 1, np.iinfo(np.int64).max)
             np.minimum.at(least, bucket, doc)
@@ -258,7 +263,7 @@ def merge_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
-    """Every row of ``docs`` (doc_id, text, ...) without the bytes that repeat a document with a smaller doc_id.
+    """Every row of ``docs`` (doc_id long, text, ...) without the bytes that repeat a document with a smaller doc_id.
 
     A byte goes if it lies in a run of ``window`` bytes that also starts in
     such a document, as it was given.  Returns doc_id, n_bytes, n_removed,
@@ -268,7 +273,7 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     without a doc_id neither lose text nor make others lose it, and rows that share a doc_id do not affect each other.
     """
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
+    rows = docs.select("doc_id", text.alias("text"))
     facts = cut(rows.select("doc_id", F.xxhash64("text").alias("tag"), F.octet_length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("sha")))
     total = facts.agg(F.sum("n_bytes")).first()[0] or 0
     # Equal texts: all but the first are repeats from end to end, and need no search.
@@ -279,21 +284,24 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     named = rows.where(f"doc_id is not null and octet_length(text) >= {window}")
     keys = shared_keys(named, window, total // KEY_BUCKET + 1).groupBy("doc_id").agg(F.collect_list("keys").alias("shared"))
     searched = named.join(keys.join(alone, "doc_id", "left_semi"), "doc_id").select("doc_id", F.xxhash64("text").alias("tag"), "text", "shared")
-    spans = cut(repeated_spans(searched, window, total // STRETCH_BUCKET + 1))
+    spans = repeated_spans(searched, window, total // STRETCH_BUCKET + 1)
     merged = spans.groupBy("doc_id", "tag").agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("spans"))
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for doc_id, tag, data, found in zip(*(c.to_pylist() for c in batch.columns)):
+            for doc_id, tag, data, found, own in zip(*(c.to_pylist() for c in batch.columns)):
+                if not own:  # found in another text of the same doc_id
+                    continue
                 ranges = merge_spans([(s["start"], s["stop"]) for s in found])
                 kept = b"".join(data[a:b] for a, b in zip([0, *(s[1] for s in ranges)], [*(s[0] for s in ranges), len(data)]))
                 out.append((doc_id, tag, [{"start": a, "stop": b} for a, b in ranges], kept, hashlib.sha256(kept).hexdigest()))
             kinds = [pa.int64(), pa.int64(), pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())])), pa.binary(), pa.string()]
             yield _record(out, kinds, "doc_id, tag, found, kept, kept_sha")
 
-    changed = rows.where("doc_id is not null").withColumn("tag", F.xxhash64("text")).join(merged, ["doc_id", "tag"])
-    changed = changed.select("doc_id", "tag", "text", "spans").mapInArrow(
+    # The same texts, dealt by the same key as above, so Spark shuffles them only once.
+    changed = named.join(merged, "doc_id").select("doc_id", "tag", "text", "spans", (F.xxhash64("text") == F.col("tag")).alias("own"))
+    changed = changed.mapInArrow(
         clean, "doc_id long, tag long, found array<struct<start: bigint, stop: bigint>>, kept binary, kept_sha string"
     )
     out = facts.join(changed.dropDuplicates(["doc_id", "tag"]), ["doc_id", "tag"], "left")
