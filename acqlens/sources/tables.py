@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import reduce
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,22 +23,35 @@ def table_replace(
 ) -> DataFrame:
     """Create or replace table ``name`` with the rows of ``df``; rerunning leaves the same table.
 
-    ``path`` places the table's files in a chosen folder (an external table);
-    without it the table lives in the session's warehouse.  ``bucket_by =
-    (n, column)`` hash-buckets and sorts the rows by that column into ``n``
-    buckets, so later aggregations and joins on it reuse the layout instead of
-    shuffling.  ``df`` must not read from the table it replaces.
+    The new rows go to a folder of their own and become a complete table first;
+    only then does the name pass to it.  If the query or the write fails, the old table
+    stays as it was, and what a stopped run left behind never blocks the next run.
+
+    ``path`` chooses the folder below which the table's versions lie; without it
+    they lie in the database's folder.  Files of earlier versions stay there until
+    the storage's own clean-up removes them.  ``bucket_by = (n, column)``
+    hash-buckets and sorts the rows by that column into ``n`` buckets, so later
+    aggregations and joins on it reuse the layout instead of shuffling.
     """
-    writer = df.write.mode("overwrite").format("parquet")
+    spark = df.sparkSession
+    version = uuid4().hex[:12]
+    root = path.rstrip("/") if path else f"{_database_folder(spark, name)}/{name.rpartition('.')[2]}-versions"
+    staged = f"{name}_{version}"
+    writer = df.write.format("parquet").option("path", f"{root}/{version}")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if bucket_by:
         buckets, column = bucket_by
         writer = writer.bucketBy(buckets, column).sortBy(column)
-    if path:
-        writer = writer.option("path", path)
-    writer.saveAsTable(name)
-    return df.sparkSession.table(name)
+    writer.saveAsTable(staged)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"ALTER TABLE {staged} RENAME TO {name}")
+    return spark.table(name)
+
+
+def _database_folder(spark: SparkSession, name: str) -> str:
+    database = name.rpartition(".")[0] or spark.catalog.currentDatabase()
+    return spark.catalog.getDatabase(database).locationUri.rstrip("/")
 
 
 def row_count_manifest(spark: SparkSession, names: list[str], label: str = "table") -> DataFrame:
@@ -63,17 +77,16 @@ def warehouse_load(
 ) -> DataFrame:
     """Load every warehouse table from ``<csv_dir>/<table><suffix>`` with its declared schema.
 
-    Every file is parsed in full first: a value that does not fit its column
-    fails the load with the table named, before any table is touched.  Only
+    Every file is parsed in full first: a missing or unknown column, or a value
+    that does not fit its column, fails the load with the table named, before any table is touched.  Only
     then is each named table replaced whole, so a rerun is idempotent.  With
     ``customer_buckets`` the customer-keyed tables are bucketed by
     ``customer_id`` into that many buckets.  Returns ``table_name, row_count``.
     """
-    sources = {
-        table: csv_ingest(spark, f"{csv_dir.rstrip('/')}/{table}{suffix}", schema) for table, schema in schemas.items()
-    }
-    for table, df in sources.items():
+    sources = {}
+    for table, schema in schemas.items():
         try:
+            df = sources[table] = csv_ingest(spark, f"{csv_dir.rstrip('/')}/{table}{suffix}", schema, complete=True)
             df.write.format("noop").mode("overwrite").save()
         except Exception as err:
             raise ValueError(f"warehouse load failed on table {table}: {err}") from err

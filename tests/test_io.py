@@ -121,3 +121,24 @@ def test_load_fails_naming_the_table_and_replaces_nothing(spark, scratch_dir):
     with pytest.raises(ValueError, match="prospects"):
         warehouse_load(spark, bad_dir, database="failing")
     assert spark.table("failing.months").count() == before
+
+
+def test_failed_replacement_keeps_the_old_table(spark):
+    table_replace(spark.range(5), "kept_table")
+    broken = spark.range(3).selectExpr("raise_error('made up failure') as id")
+    with pytest.raises(Exception, match="made up failure"):
+        table_replace(broken, "kept_table")
+    assert spark.table("kept_table").count() == 5
+    assert table_replace(spark.table("kept_table").where("id > 1"), "kept_table").count() == 3
+
+
+def test_replacement_does_not_mind_files_of_another_session(spark, scratch_dir):
+    table_replace(spark.range(5), "shared_table", f"{scratch_dir}/t")
+    spark.sql("DROP TABLE shared_table")  # as in a new session whose catalog knows nothing
+    assert table_replace(spark.range(4), "shared_table", f"{scratch_dir}/t").count() == 4
+
+
+def test_misspelt_column_fails_by_name(spark, scratch_dir):
+    csv_export(spark.range(3).selectExpr("id as month_ident"), f"{scratch_dir}/m.csv")
+    with pytest.raises(ValueError, match="month_ident"):
+        csv_ingest(spark, f"{scratch_dir}/m.csv", spark.range(1).selectExpr("id as month_id").schema)

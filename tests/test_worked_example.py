@@ -162,3 +162,23 @@ def test_acquisition_economics(wh):
     assert ("2024-03", "Paid Social", 1, 60.0, 0.0, 0.0, 60.0) in got
     empty = [r for r in got if r[2] == 0 and r[4] == 0.0]
     assert len(empty) == 4 and all(r[3] is None and r[5] is None and r[6] is None for r in empty)
+
+
+def test_customer_value(wh):
+    got = B.rows_of(co.customer_value(wh["orders"], wh["customers"]))
+    # Customer 2 only exchanged; 3 has no orders; 90001 and 77 are no customers.
+    assert sorted((r[0], float(r[1]), *r[2:]) for r in got if r[2]) == [(1, 150.0, 2, 1), (4, 200.0, 2, 1), (5, 100.0, 2, 0), (6, 70.0, 1, 0)]
+
+
+def test_acquisition_mix(wh):
+    rows = [r.asDict() for r in co.acquisition_mix(wh["months"], wh["channels"], wh["customers"]).collect()]
+    counts = sorted(r["customers_acquired"] for r in rows)
+    shares = sorted(v for r in rows for k, v in r.items() if k.endswith("pct") and v)
+    assert counts == [0, 0, 0, 0, 0, 1, 1, 1, 3]
+    assert shares == [25.0, 50.0, 50.0, 75.0]  # January 3 of 4 and 1 of 4; March one each
+
+
+def test_trailing_benchmark_rounds_the_exact_mean_once(spark):
+    rows = spark.createDataFrame([("a", 1, 0.14), ("a", 2, 0.14), ("a", 3, 0.19), ("a", 4, 9.0)], "g string, n int, v double")
+    got = {r.n: r.benchmark for r in co.trailing_benchmark(rows, "v", "g", "n").collect()}
+    assert got == {1: None, 2: 0.1, 3: 0.1, 4: 0.2}
