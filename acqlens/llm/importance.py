@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from .common import cut, labelled_sample, read_table, without_rows
 
 BUCKETS = 1 << 16
+#: Share of the raw model mixed into the target model.
+SMOOTHING = 0.1
 #: Runs of word characters, and runs of punctuation.
 TOKEN = re.compile(r"\w+|[^\w\s]+")
 #: Characters counted at a time, so that very long texts need little memory.
@@ -73,7 +75,8 @@ def ngram_counts(docs: DataFrame) -> np.ndarray:
 def log_ratio(target: np.ndarray, raw: np.ndarray) -> np.ndarray:
     """Log of target over raw probability per bucket, both smoothed towards the raw corpus."""
     raw_share = (raw + 1) / (raw.sum() + BUCKETS)
-    smooth = 1e-4 * max(target.sum(), 1)
+    # What a small target sample happens to lack must not outweigh all that it has.
+    smooth = SMOOTHING * max(target.sum(), 1)
     return np.log((target + smooth * raw_share) / (target.sum() + smooth) / raw_share)
 
 
