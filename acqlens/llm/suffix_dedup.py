@@ -107,7 +107,7 @@ KEYS = "bucket long, docs binary, keys binary"
 
 
 def shared_keys(docs: DataFrame, window: int, buckets: int) -> DataFrame:
-    """(doc_id, keys): the lower 32 bits of the keys that a document shares with others, or seems to.
+    """(doc_id, key): the lower 32 bits of every key that a document shares with others, or seems to.
 
     A bucket and 32 bits take a key's place.  Two keys may coincide there, which costs a needless comparison later and misses nothing.
     """
@@ -134,10 +134,11 @@ def shared_keys(docs: DataFrame, window: int, buckets: int) -> DataFrame:
             yield _record(rows, [pa.int64(), pa.binary(), pa.binary()], KEYS)
 
     def compare(table: pa.Table) -> pa.Table:
-        out, doc, key = [], [np.empty(0, "<i8")], [np.empty(0, "<u4")]
+        done, doc, key = [], [np.empty(0, "<i8")], [np.empty(0, "<u4")]
         for docs_, keys_ in zip(table["docs"].to_pylist(), table["keys"].to_pylist()):
             if len(keys_) % 4:  # settled before
-                out.append((int.from_bytes(docs_, "little", signed=True), keys_[1:]))
+                settled = np.frombuffer(keys_, "<u4", offset=1)
+                done.append((np.repeat(np.frombuffer(docs_, "<i8"), len(settled)), settled))
             else:
                 doc.append(np.frombuffer(docs_, "<i8"))
                 key.append(np.frombuffer(keys_, "<u4"))
@@ -147,10 +148,11 @@ def shared_keys(docs: DataFrame, window: int, buckets: int) -> DataFrame:
         same = key[1:] == key[:-1]
         repeated = (np.append(same, False) | np.append(False, same))[: len(key)] & (doc >= 0)
         doc, key = doc[repeated], key[repeated]
-        out += [(d, key[at].tobytes()) for d, at in _split(doc)]
-        return pa.Table.from_batches([_record(out, [pa.int64(), pa.binary()], "doc_id long, keys binary")])
+        by_doc = np.argsort(doc, kind="stable")
+        doc, key = map(np.concatenate, zip((doc[by_doc], key[by_doc]), *done))
+        return pa.table({"doc_id": doc, "key": key.view("<i4")})
 
-    return docs.mapInArrow(send, KEYS).groupBy("bucket").applyInArrow(compare, "doc_id long, keys binary")
+    return docs.mapInArrow(send, KEYS).groupBy("bucket").applyInArrow(compare, "doc_id long, key int")
 
 
 def _record(rows: list[tuple], types: list[pa.DataType], schema: str) -> pa.RecordBatch:
@@ -183,7 +185,7 @@ def repeated_spans(docs: DataFrame, window: int, buckets: int) -> DataFrame:
     """(doc_id, tag, start, stop) of byte ranges that also occur in a smaller document; ranges may overlap.
 
     ``docs`` has doc_id, tag (a hash of the text, which tells apart texts under one id), text and
-    shared (lists of the keys that :func:`shared_keys` found).
+    shared (the keys that :func:`shared_keys` found).
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,8 +193,9 @@ def repeated_spans(docs: DataFrame, window: int, buckets: int) -> DataFrame:
             ids, tags = batch.column(0).to_numpy(), batch.column(1).to_numpy()
             texts = batch.column(2).to_pylist()
             keys, owner, start, count = _batch_stretches(texts, window)
-            shared = [np.frombuffer(b"".join(s), "<u4").astype(np.uint64) | np.uint64(i << 32) for i, s in enumerate(batch.column(3).to_pylist())]
-            wanted = np.isin((keys & SHORT) | (owner.astype(np.uint64) << np.uint64(32)), np.concatenate(shared))
+            of_text = np.repeat(np.arange(len(texts), dtype=np.uint64), batch.column(3).value_lengths().to_numpy())
+            shared = batch.column(3).flatten().to_numpy().view("<u4") | (of_text << np.uint64(32))
+            wanted = np.isin((keys & SHORT) | (owner.astype(np.uint64) << np.uint64(32)), shared)
             keys, owner, start, count = keys[wanted], owner[wanted], start[wanted], count[wanted]
             order = np.argsort(ids[owner], kind="stable")
             least: dict[bytes, int] = {}
@@ -282,7 +285,7 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     alone = facts.where(f"doc_id is not null and not copy and n_bytes >= {window}").select("doc_id").distinct()
 
     named = rows.where(f"doc_id is not null and octet_length(text) >= {window}")
-    keys = shared_keys(named, window, total // KEY_BUCKET + 1).groupBy("doc_id").agg(F.collect_list("keys").alias("shared"))
+    keys = shared_keys(named, window, total // KEY_BUCKET + 1).groupBy("doc_id").agg(F.collect_list("key").alias("shared"))
     searched = named.join(keys.join(alone, "doc_id", "left_semi"), "doc_id").select("doc_id", F.xxhash64("text").alias("tag"), "text", "shared")
     spans = repeated_spans(searched, window, total // STRETCH_BUCKET + 1)
     merged = spans.groupBy("doc_id", "tag").agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("spans"))
