@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from acqlens.functions.columns import months_apart
-from acqlens.functions.exact import WHOLE, cents, pct, round_ratio
+from acqlens.functions.columns import kept, months_apart
+from acqlens.functions.exact import MONEY_SUM, WHOLE, cents, money_double, pct, round_ratio
 from acqlens.functions.plan_helpers import bounded_broadcast
 from acqlens.operators.cohorts import _cell_spend, _resolved_customers
 from acqlens.operators.order_summary import customer_order_totals, kept_order_days, kept_order_months
@@ -84,6 +84,88 @@ def cohort_ltv_curve(months: DataFrame, channels: DataFrame, customers: DataFram
     ).orderBy("cohort_month", "acquisition_channel", "months_since_acquisition")
 
 
+def cohort_ltv_forecast(
+    months: DataFrame, channels: DataFrame, customers: DataFrame, orders: DataFrame, horizon: int = 12
+) -> DataFrame:
+    """Revenue per customer that each cohort should reach at age ``horizon``, from how older cohorts of its channel grew.
+
+    A channel's growth from one age to the next is measured over the cohorts that
+    have reached the later age.  The forecast is NULL where a growth step that it needs is unknown.
+    """
+    cohort = ["cohort_month", "acquisition_channel"]
+    age = "months_since_acquisition"
+    curve = cohort_ltv_curve(months, channels, customers, orders).where(F.col(age) <= horizon)
+    later = F.lead("cumulative_revenue").over(Window.partitionBy(*cohort).orderBy(age))
+    growth = (
+        curve.withColumn("later", later)
+        .where(F.col("later").isNotNull())
+        .groupBy(F.col("acquisition_channel").alias("channel"), F.col(age).alias("age"))
+        .agg(F.try_divide(F.sum("later"), F.sum("cumulative_revenue")).alias("factor"))
+    )
+    latest = curve.groupBy(*cohort, "customers").agg(
+        F.max(age).alias("observed_months"), F.max_by("cumulative_revenue", age).alias("revenue")
+    )
+    needed = (F.col("channel") == F.col("acquisition_channel")) & (F.col("age") >= F.col("observed_months"))
+    steps = latest.join(growth, needed, "left").groupBy(*latest.columns)
+    grown = steps.agg(F.count("factor").alias("known"), F.coalesce(F.product("factor"), F.lit(1.0)).alias("factor"))
+    observed = F.col("revenue") / F.col("customers")
+    return grown.select(
+        *cohort,
+        "customers",
+        "observed_months",
+        observed.alias("observed_ltv"),
+        F.when(F.col("known") == horizon - F.col("observed_months"), observed * F.col("factor")).alias("forecast_ltv"),
+    ).orderBy(*cohort)
+
+
+def customer_rfm(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Scores from 1 to 5 of every buyer's recency, frequency and revenue among all buyers.
+
+    A score is 1 plus the whole fifths of buyers with a strictly lower value.  The
+    four borders between scores are found from counts per distinct value, which
+    are added up cell by cell, so buyers are never sorted as a whole.
+    """
+    buyers = (
+        orders.where(kept())
+        .groupBy("customer_id")
+        .agg(
+            F.max("order_date").alias("last_order_date"),
+            F.count(F.lit(1)).alias("orders"),
+            F.sum(F.col("gross_revenue").cast(MONEY_SUM)).alias("revenue"),
+        )
+        .join(customers.select("customer_id").distinct(), "customer_id", "left_semi")
+    )
+    measures = {
+        "recency": F.unix_date("last_order_date").cast(LONG),
+        "frequency": F.col("orders"),
+        "monetary": cents("revenue").cast(LONG),
+    }
+    values = buyers.select(F.inline(F.array(*[F.struct(F.lit(m).alias("measure"), v.alias("value")) for m, v in measures.items()])))
+    counts = values.groupBy("measure", "value").agg(F.count(F.lit(1)).alias("n")).withColumn("cell", F.floor(F.col("value") / 10_000))
+    whole = Window.partitionBy("measure")
+    cells = (
+        counts.groupBy("measure", "cell")
+        .agg(F.sum("n").alias("cell_n"))
+        .withColumn("below", F.sum("cell_n").over(whole.orderBy("cell")) - F.col("cell_n"))
+        .withColumn("total", F.sum("cell_n").over(whole))
+    )
+    lower = F.col("below") + F.sum("n").over(Window.partitionBy("measure", "cell").orderBy("value")) - F.col("n")
+    scored = counts.join(cells, ["measure", "cell"]).withColumn("score", F.floor(5 * lower / F.col("total")) + 1)
+    reach = lambda m, s: F.min(F.when((F.col("measure") == m) & (F.col("score") >= s), F.col("value"))).alias(f"{m}_{s}")
+    borders = scored.agg(*[reach(m, s) for m in measures for s in range(2, 6)])  # one row
+
+    def score(m: str):
+        return sum((F.coalesce((measures[m] >= F.col(f"{m}_{s}")).cast("int"), F.lit(0)) for s in range(2, 6)), F.lit(1))
+
+    return buyers.join(F.broadcast(borders)).select(
+        "customer_id",
+        "last_order_date",
+        "orders",
+        money_double("revenue").alias("revenue"),
+        *[score(m).cast("int").alias(f"{m}_score") for m in measures],
+    )
+
+
 def cohort_retention_matrix(
     months: DataFrame, channels: DataFrame, customers: DataFrame, orders: DataFrame
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from acqlens.operators import attribution as at
 from acqlens.operators import channels as ch
 from acqlens.operators import cohorts as co
 from acqlens.operators import experiments as ex
@@ -346,6 +347,28 @@ def monthly_spend_grid(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return pr.monthly_spend_grid(w.channel_monthly_spend, w.months, w.channels)
 
 
+# Mailing and forecasts ---------------------------------------------------
+
+
+def mail_roi(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    w = _wh(spark, warehouse_dir)
+    return ex.mail_roi(w.mail_assignments, w.orders, w.mail_costs)
+
+
+def mail_matchback(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    w = _wh(spark, warehouse_dir)
+    return at.mail_matchback(w.mail_assignments, w.orders)
+
+
+def customer_rfm(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    w = _wh(spark, warehouse_dir)
+    return lc.customer_rfm(w.customers, w.orders)
+
+
+def cohort_ltv_forecast(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    w = _wh(spark, warehouse_dir)
+    return lc.cohort_ltv_forecast(w.months, w.channels, w.customers, w.orders)
+
 
 # Jobs that write tables ---------------------------------------------------
 

@@ -96,6 +96,11 @@ CHANNEL_MONTHLY_SPEND = _schema(
     ("spend", MONEY_TYPE),
 )
 
+MAIL_COSTS = _schema(("drop_id", StringType()), ("cost_per_piece", MONEY_TYPE))
+
+#: Tables that a warehouse may lack; loading one from CSV does not expect them.
+OPTIONAL_SCHEMAS: dict[str, StructType] = {"mail_costs": MAIL_COSTS}
+
 TABLE_SCHEMAS: dict[str, StructType] = {
     "months": MONTHS,
     "marketing_channels": MARKETING_CHANNELS,

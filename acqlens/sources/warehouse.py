@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from acqlens.sources.schemas import TABLE_SCHEMAS
+from acqlens.sources.schemas import OPTIONAL_SCHEMAS, TABLE_SCHEMAS
 
 
 class Warehouse:
@@ -36,7 +36,7 @@ class Warehouse:
         return f"{self.root}/{name}{self.suffix}"
 
     def table(self, name: str) -> DataFrame:
-        schema = TABLE_SCHEMAS[name]
+        schema = TABLE_SCHEMAS.get(name) or OPTIONAL_SCHEMAS[name]
         if self.database:
             return self.spark.table(f"{self.database}.{name}").select(*[f.name for f in schema.fields])
         return self.spark.read.schema(schema).parquet(self.path(name))
@@ -69,6 +69,10 @@ class Warehouse:
     def mail_assignments(self) -> DataFrame:
         return self.table("mail_assignments")
 
+    @property
+    def mail_costs(self) -> DataFrame:
+        return self.table("mail_costs")
+
     @property
     def prospects(self) -> DataFrame:
         return self.table("prospects")
