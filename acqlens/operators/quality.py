@@ -235,16 +235,21 @@ def quality_issue_details(
     )
 
     def listing(name: str, fk: ForeignKey, record: str) -> DataFrame:
-        bad = missing_foreign_key_rows(fk).select(F.col("value").alias("bad_value"))
         rows = fk.child
         if fk.exempt_from is not None:
             rows = rows.where(F.col(fk.child_column).isNull() | (F.col(fk.child_column) < F.lit(fk.exempt_from)))
         if not fk.count_nulls:
             rows = rows.where(F.col(fk.child_column).isNotNull())
         rows = rows.select(F.col(record).alias("record_id"), F.col(fk.child_column).alias("bad_value"))
+        if fk.parent_is_dimension:
+            # Straight against the small parent, so that rows are not dealt by its few values.
+            parent = bounded_broadcast(fk.parent.select(F.col(fk.parent_column).alias("bad_value")))
+            bad_rows = rows.join(parent, "bad_value", "left_anti")
+        else:
+            bad = missing_foreign_key_rows(fk).select(F.col("value").alias("bad_value"))
+            bad_rows = rows.join(bad, rows["bad_value"].eqNullSafe(bad["bad_value"]), "left_semi")
         return (
-            rows.join(bad, rows["bad_value"].eqNullSafe(bad["bad_value"]), "left_semi")
-            .groupBy("record_id", "bad_value")
+            bad_rows.groupBy("record_id", "bad_value")
             .agg(F.count(F.lit(1)).cast(LONG).alias("rows"))
             .select(F.lit(name).alias("check_name"), "record_id", "bad_value", "rows")
         )

@@ -2,7 +2,8 @@
 
 Each function reads the tables it needs from ``<warehouse_dir>/<table>.parquet``
 (see :class:`acqlens.sources.warehouse.Warehouse`) and returns a lazy
-DataFrame with the analysis's default parameters.  Nothing is collected.
+DataFrame with the analysis's default parameters.  Results are not collected;
+some analyses first run small jobs that check table sizes or read drop dates.
 """
 
 from __future__ import annotations
@@ -165,7 +166,7 @@ def segment_orders(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 
 def new_vs_existing(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     w = _wh(spark, warehouse_dir)
-    return ps.new_vs_existing(ps.segment_orders(w.customers, w.channels, w.orders))
+    return ps.new_vs_existing(w.customers, w.channels, w.orders)
 
 
 def campaign_spend(spark: SparkSession, warehouse_dir: str) -> DataFrame:

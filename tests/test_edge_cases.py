@@ -29,7 +29,7 @@ def test_null_exchange_flag_is_not_kept_but_counts_as_an_order(spark):
 def test_order_before_first_order_date_is_neither_first_nor_repeat(spark):
     cust = _one_customer(spark, fod="2024-01-10", channel=2, subtype="buyer_file")
     orders = B.orders(spark, [(1, 1, "2024-01-05", 10, 5, 0, 2), (2, 1, "2024-01-10", 20, 5, 0, 2)])
-    got = B.rows_of(ps.new_vs_existing(ps.segment_orders(cust, B.channels(spark), orders)))
+    got = B.rows_of(ps.new_vs_existing(cust, B.channels(spark), orders))
     assert got == [("buyer_file", 2, 1, 0, 30.0)]
     value = B.rows_of(co.customer_value(orders, cust))
     assert value == [(1, 30.0, 2, 0)]

@@ -47,3 +47,15 @@ def test_holdout_band_join_is_keyed_on_customer(spark):
 def test_filters_reach_the_scan(spark):
     plan = _plan(catalog.paid_monthly_spend(spark, data_dir("sf0.001")))
     assert "PushedFilters: [IsNotNull(spend), GreaterThan(spend,0" in plan
+
+
+def test_rows_with_unknown_dimension_ids_are_found_without_dealing_rows_by_dimension_id(spark):
+    plan = _plan(catalog.quality_issue_details(spark, data_dir("sf0.001")))
+    dealt = [line for line in plan.splitlines() if "hashpartitioning(" in line]
+    assert dealt and not any("hashpartitioning(order_channel_id" in line or "hashpartitioning(bad_value" in line for line in dealt)
+
+
+def test_new_vs_existing_sums_orders_before_the_join(spark):
+    plan = _plan(catalog.new_vs_existing(spark, data_dir("sf0.001")))
+    dealt = [line for line in plan.splitlines() if "hashpartitioning(customer_id" in line and "order_date" in line]
+    assert dealt
