@@ -127,27 +127,16 @@ def top_k_per_group(
     return df.withColumn(rank, F.row_number().over(w)).where(F.col(rank) <= k).drop(rank)
 
 
-# Above this many distinct window starts a literal range predicate stops paying
-# for itself and the data is left unfiltered.
-MAX_WINDOW_STARTS = 1000
+def date_windows_predicate(starts: DataFrame, start_col: str, target: Column, window_days: int) -> Column:
+    """A predicate keeping ``target`` dates within ``window_days`` after any start date.
 
-
-def date_windows_predicate(
-    starts: DataFrame, start_col: str, target: Column, window_days: int, max_starts: int = MAX_WINDOW_STARTS
-) -> Column | None:
-    """A predicate keeping ``target`` dates within ``window_days`` after any start date, or None.
-
-    The distinct start dates are few (one per mail drop), so they are read into
+    The calendar bounds the number of distinct start dates, so they are read into
     the driver, merged into non-overlapping ranges, and turned into a literal
-    ``BETWEEN ... OR ...`` filter that Parquet can use to skip row groups.  When
-    there are more than ``max_starts`` starts, None is returned and the caller
-    filters nothing.
+    ``BETWEEN ... OR ...`` filter that Parquet can use to skip row groups.
     """
     import datetime as dt
 
-    rows = starts.select(start_col).where(F.col(start_col).isNotNull()).distinct().limit(max_starts + 1).collect()
-    if len(rows) > max_starts:
-        return None
+    rows = starts.select(start_col).where(F.col(start_col).isNotNull()).distinct().collect()
     ranges: list[list[dt.date]] = []
     for (day,) in sorted(rows):
         end = day + dt.timedelta(days=window_days)

@@ -183,8 +183,7 @@ def streaming_holdout_conversions(
     in_windows = date_windows_predicate(assignments, "drop_date", F.col("order_date"), window_days)
 
     def summarize(batch: DataFrame) -> DataFrame:
-        batch = batch if in_windows is None else batch.where(in_windows)
-        return kept_order_days(batch).join(people, "customer_id", "left_semi")
+        return kept_order_days(batch.where(in_windows)).join(people, "customer_id", "left_semi")
 
     return run_incremental(
         orders_stream,
