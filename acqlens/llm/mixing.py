@@ -50,8 +50,9 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], volume: float, ma
     weight_left = F.sum("weight").over(by_cap.rowsBetween(0, Window.unboundedFollowing))
     unit = ranked.withColumn("unit", left / weight_left)
     unit = unit.withColumn("capped", F.col("unit") * F.col("weight") >= F.col("cap"))
-    # The first source that is not capped sees the final worth of a unit of weight.
-    worth = F.min(F.when(~F.col("capped"), F.struct(F.col("cap") / F.col("weight"), "unit"))).over(whole)["unit"]
+    # The first source that is not capped sees the final worth of a unit of weight, also among sources that tie.
+    unit = unit.withColumn("turn", F.row_number().over(by_cap))
+    worth = F.min(F.when(~F.col("capped"), F.struct("turn", "unit"))).over(whole)["unit"]
     target = F.when(F.col("capped"), F.col("cap")).otherwise(worth * F.col("weight"))
     return unit.select("source", "source_size", target.alias("target"))
 

@@ -87,6 +87,12 @@ def test_mix_meets_targets_and_caps(spark, docs):
     assert mixing.mix(empty(spark), size, F.lit(1.0)).count() == 0
 
 
+def test_targets_of_tied_sources(spark):
+    sizes = spark.createDataFrame([("a", 1000), ("b", 10), ("c", 10), ("d", 1000)], "source string, source_size long")
+    targets = {r.source: r.target for r in mixing.source_targets(sizes, (5, 2, 1, 5), 1.0, 3).collect()}
+    assert targets == {"a": 980, "b": 30, "c": 30, "d": 980}
+
+
 def test_shards_are_balanced_and_slots_gapless(spark):
     rows = spark.range(5000).select(F.col("id").alias("doc_id"), (F.col("id") % 90 + 10).alias("size"))
     placed = sharding.shard(rows, 8).toPandas()
