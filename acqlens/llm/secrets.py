@@ -1,8 +1,9 @@
 """Find credentials in text: broad candidates, and a random forest that removes false positives.
 
-A candidate is any long run of key characters that has a digit or a known format.  The forest
+A candidate is any long run of key characters that has a digit.  Every occurrence is one of its own.  The forest
 looks at its length, how often the kind of character changes, how much of it
 ordinary words cover, whether it is part of a path, and the words around it.
+One occurrence judged a credential makes its value one wherever the text has it.
 It learns from labelled findings; where nobody has labelled any, clear cases
 in the corpus itself serve as such.  All of it runs as DataFrame operations.
 """
@@ -17,9 +18,14 @@ from pyspark.sql import functions as F
 
 from .common import cut, read_table
 
-KEY_RUN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}"
-#: Names that credentials are assigned to, at the end of the text before a value.
-ASSIGNED = r"""(?i)(?:pass(?:word|wd|phrase)?|pwd|secret|token|api[ _-]?key|access[ _-]?key|private[ _-]?key|credentials?|auth|bearer)["']?\s{0,3}[:=]?\s{0,3}["']?$"""
+KEY = "[A-Za-z0-9+/_-]"
+#: Names that credentials are assigned to.
+NAMES = r"(?i:pass(?:word|wd|phrase)?|pwd|secret(?:[ _-]?key)?|token|api[ _-]?key|access[ _-]?key|private[ _-]?key|credentials?|auth|bearer)"
+#: What stands between such a name and its value if the value is assigned, not just the next word.
+ASSIGNS = r"""["'`]?\s{0,3}(?:=>|:=|[:=])\s{0,3}(?:(?i:bearer|basic|token)\s{1,3})?"""
+CANDIDATE = rf"(?<!{KEY})(?={KEY}*[0-9]){KEY}{{16,}}"
+#: Characters that no text has, set around candidates.
+OPEN, CLOSE = "\ufffe", "\uffff"
 #: Names of values that look random but are public.
 PUBLIC = r"""(?i)(?:sha-?\d*|md5|checksum|digest|hash|commit|revision|uuid|guid|isbn|doi|serial|order|invoice|tracking|card|phone|account)["']?\s{0,3}[:=#]?\s{0,3}["']?$"""
 #: Formats that cloud and code-hosting services give to their keys.
@@ -32,43 +38,54 @@ WORDS = (
 ).split()
 #: Text kept before and after a candidate.
 CONTEXT = 48
-FEATURES = ["length", "transitions", "digits", "capitals", "hexadecimal", "word_cover", "in_path", "assigned", "public", "quoted", "word_after"]
+FEATURES = ["length", "transitions", "digits", "capitals", "vowels", "hexadecimal", "word_cover", "in_path", "assigned", "public", "quoted", "word_after"]
 
 
 def _share(value: Column, pattern: str) -> Column:
     return F.regexp_count(value, F.lit(pattern)) / F.length(value)
 
 
+def _starts(parts: Column, gap: Column) -> Column:
+    """Where each part begins if ``gap`` characters stand between them."""
+    none = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts"))
+    step = lambda s, part: F.struct((s["at"] + F.length(part) + gap).alias("at"), F.array_append(s["starts"], s["at"]).alias("starts"))
+    return F.aggregate(parts, none, step, lambda s: s["starts"])
+
+
 def candidates(docs: DataFrame) -> DataFrame:
-    """doc_id, value, start (characters before its first occurrence) and :data:`FEATURES` of every distinct candidate of every row."""
-    runs = F.filter(F.array_distinct(F.regexp_extract_all("text", F.lit(KEY_RUN), F.lit(0))), lambda v: v.rlike("[0-9]") | v.rlike(ISSUED))
-    found = docs.select("doc_id", "text", runs.alias("runs")).where(F.size("runs") > 0)
-    place = F.transform("runs", lambda v: F.struct(v.alias("value"), F.position(v, F.col("text")).alias("at")))
+    """doc_id, text_hash, value, start (characters before it) and :data:`FEATURES` of every occurrence of a candidate in every row."""
+    marked = F.regexp_replace(F.translate("text", OPEN + CLOSE, "  "), F.lit(CANDIDATE), F.lit(f"{OPEN}$0{CLOSE}"))
+    # Every second part is a candidate.
+    found = docs.select("doc_id", "text", F.split(marked, f"[{OPEN}{CLOSE}]").alias("parts")).where(F.size("parts") > 1)
+    found = found.withColumn("starts", _starts(F.col("parts"), F.lit(0)))
     context = F.transform(
-        place,
-        lambda c: F.struct(
-            c["value"].alias("value"),
-            (c["at"] - 1).alias("start"),
-            F.substring("text", F.greatest(c["at"] - CONTEXT, F.lit(1)), F.least(c["at"] - 1, F.lit(CONTEXT))).alias("before"),
-            F.substring("text", c["at"] + F.length(c["value"]), F.lit(CONTEXT)).alias("after"),
+        F.sequence(F.lit(1), F.size("parts") - 1, F.lit(2)),
+        lambda i: F.struct(
+            F.get("parts", i).alias("value"),
+            F.get("starts", i).alias("start"),
+            F.substring("text", F.greatest(F.get("starts", i) + 1 - CONTEXT, F.lit(1)), F.least(F.get("starts", i), F.lit(CONTEXT))).alias("before"),
+            F.substring("text", F.get("starts", i) + 1 + F.length(F.get("parts", i)), F.lit(CONTEXT)).alias("after"),
         ),
     )
-    rows = found.select("doc_id", F.inline(context))
+    rows = found.select("doc_id", F.xxhash64("text").alias("text_hash"), F.inline(context))
     value, before = F.col("value"), F.col("before")
     changes = r"(?<=[a-z])[^a-z]|(?<=[A-Z])[^A-Z]|(?<=[0-9])[^0-9]"
     words = "|".join(sorted(WORDS, key=len, reverse=True))
     return rows.select(
         "doc_id",
+        "text_hash",
         "value",
         "start",
         F.length(value).cast("double").alias("length"),
         _share(value, changes).alias("transitions"),
         _share(value, "[0-9]").alias("digits"),
         _share(value, "[A-Z]").alias("capitals"),
+        _share(value, r"(?i)[aeiouy]|[^\x00-\x7F]").alias("vowels"),
         value.rlike("^(?:[0-9a-f]+|[0-9A-F]+)$").cast("double").alias("hexadecimal"),
         (1 - F.length(F.regexp_replace(F.lower(value), words, "")) / F.length(value)).alias("word_cover"),
-        (before.rlike(r"(?:://|[/.\\@])\S*$") | value.contains("/")).cast("double").alias("in_path"),
-        before.rlike(ASSIGNED).cast("double").alias("assigned"),
+        ((before.rlike(r"(?:://|[/.\\@])\S*$") | value.contains("/"))).cast("double").alias("in_path"),
+        # Half for a value that only stands behind the name.
+        F.when(before.rlike(rf"""{NAMES}{ASSIGNS}["'`]?$"""), 1.0).when(before.rlike(rf"""{NAMES}\s{{1,3}}["'`]?$"""), 0.5).otherwise(0.0).alias("assigned"),
         before.rlike(PUBLIC).cast("double").alias("public"),
         before.rlike("[\"'`]$").cast("double").alias("quoted"),
         F.col("after").rlike(r"^\W*\s+\p{L}").cast("double").alias("word_after"),
@@ -76,51 +93,84 @@ def candidates(docs: DataFrame) -> DataFrame:
 
 
 def clear_cases(found: DataFrame) -> DataFrame:
-    """Candidates that need no reader to label: ``secret`` is 1 for issued formats and assigned random values,
-    0 for plain numbers, paths, named public values and values made of words."""
-    value = F.col("value")
-    random = (F.col("digits") > 0.1) & (F.col("digits") < 1) & (F.col("transitions") > 0.15) & (F.col("word_cover") < 0.3)
-    secret = value.rlike(ISSUED) | ((F.col("assigned") == 1) & random)
-    harmless = (F.col("digits") == 1) | (F.col("public") == 1) | (F.col("in_path") == 1) | (F.col("word_cover") > 0.5)
+    """Candidates that need no reader to label: ``secret`` is 1 for issued formats and assigned irregular values,
+    0 for plain numbers, paths, named public values, program code, values made of words and ordinary words that nothing assigns."""
+    value, assigned = F.col("value"), F.col("assigned") == 1
+    code = value.rlike(r"^[$%]?[{(\[]|^[\w.]+[(\[]|^\$\w+$")
+    mixed = value.rlike(r"[A-Za-z]") & value.rlike("[0-9]")
+    irregular = mixed | (F.col("transitions") > 0.3) | ((F.col("vowels") < 0.2) & (F.col("digits") < 1) & (F.col("length") >= 8))
+    given = (assigned & irregular) | ((F.col("assigned") > 0) & mixed & (F.col("length") >= 8))
+    secret = value.rlike(ISSUED) | (given & ~code & ~value.rlike(r"\s") & (F.col("word_cover") < 0.5))
+    word = value.rlike(r"^\p{L}[\p{Ll}'-]*$") & (F.col("vowels") >= 0.2)
+    plain = ~assigned & ((F.col("digits") == 1) | word)
+    harmless = plain | code | (F.col("public") == 1) | (F.col("in_path") == 1) | (F.col("word_cover") > 0.5)
     return found.withColumn("secret", F.when(secret, 1.0).when(harmless, 0.0)).where("secret is not null")
 
 
-def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, sample: int = 20_000, trees: int = 30) -> DataFrame:
-    """doc_id, value, start, length and probability of every distinct credential of every row of ``docs`` (doc_id, text, ...).
-
-    ``labelled`` has :data:`FEATURES` and ``secret`` (0 or 1) of known findings,
-    of which up to ``sample`` train the forest; by default they are the
-    :func:`clear_cases` of ``docs``.  If these are all of one kind, their
-    labels are the verdict.  NULL and empty texts have no findings.  Rows
-    that repeat a doc_id are searched one by one.
-    """
+def judged_values(docs: DataFrame, labelled: DataFrame | None, sample: int, trees: int) -> DataFrame:
+    """doc_id, text_hash, value and probability of every value that is a credential at one of its occurrences."""
     found = cut(candidates(docs))
     known = clear_cases(found) if labelled is None else labelled
     by_hash = F.xxhash64(*FEATURES)
     # As many of either kind as half the sample holds, so that rare secrets are not outnumbered.
     picked = [known.where(f"secret = {s}").orderBy(by_hash).limit(sample // 2).select(*FEATURES, "secret") for s in (0, 1)]
     train = cut(picked[0].union(picked[1]))
-    columns = ["doc_id", "value", "start", F.col("length").cast("int").alias("length")]
+    # Kinds of secrets that are rare in the corpus are too few to learn from, so clear ones stand without the forest.
+    clear = clear_cases(found).where("secret = 1").withColumn("p", F.lit(1.0))
+    columns = ["doc_id", "text_hash", "value", "p"]
     if train.select("secret").distinct().count() < 2:
-        return clear_cases(found).where("secret = 1").select(*columns, F.lit(1.0).alias("probability"))
-    vectors = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    forest = RandomForestClassifier(labelCol="secret", numTrees=trees, maxDepth=6, seed=7).fit(vectors.transform(train))
-    scored = forest.transform(vectors.transform(found)).withColumn("p", vector_to_array("probability")[1])
-    return scored.where("p >= 0.5").select(*columns, F.col("p").alias("probability"))
+        judged = clear.select(columns)
+    else:
+        vectors = VectorAssembler(inputCols=FEATURES, outputCol="features")
+        forest = RandomForestClassifier(labelCol="secret", numTrees=trees, maxDepth=6, seed=7).fit(vectors.transform(train))
+        scored = forest.transform(vectors.transform(found)).withColumn("p", vector_to_array("probability")[1])
+        judged = scored.where("p >= 0.5").select(columns)
+        judged = judged.union(clear.select(columns)) if labelled is None else judged
+    return judged.groupBy("doc_id", "text_hash", "value").agg(F.max("p").alias("probability"))
+
+
+def _place(value: Column) -> Column:
+    """Pattern of the places of a value; a short one counts only where it is no part of a longer word."""
+    literal = F.concat(F.lit(r"\Q"), F.replace(value, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
+    return F.when(F.length(value) >= 16, literal).otherwise(F.concat(F.lit("(?<![A-Za-z0-9])"), literal, F.lit("(?![A-Za-z0-9])")))
+
+
+def _with_secrets(docs: DataFrame, labelled: DataFrame | None = None, sample: int = 20_000, trees: int = 30) -> DataFrame:
+    """``docs`` and ``_found``: the credentials of each row, longest first, or NULL."""
+    values = F.sort_array(F.collect_list(F.struct(F.length("value").alias("n"), "value", "probability")), asc=False)
+    found = judged_values(docs, labelled, sample, trees).groupBy("doc_id", "text_hash").agg(values.alias("_found"))
+    d, f = docs.alias("d"), found.alias("f")
+    # The text's hash tells apart rows that share a doc_id.
+    same = (F.col("d.doc_id") == F.col("f.doc_id")) & (F.xxhash64("d.text") == F.col("f.text_hash"))
+    return d.join(f, same, "left").select("d.*", "f._found")
+
+
+def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, sample: int = 20_000, trees: int = 30) -> DataFrame:
+    """doc_id, value, start, length and probability of every place of every credential of every row of ``docs`` (doc_id, text, ...).
+
+    ``labelled`` has :data:`FEATURES` and ``secret`` (0 or 1) of known findings,
+    of which up to ``sample`` train the forest; by default they are the
+    :func:`clear_cases` of ``docs``, whose secrets are also findings themselves.
+    NULL and empty texts have no findings.  Rows that repeat a doc_id are searched one by one.
+    """
+    rows = _with_secrets(docs.select("doc_id", "text"), labelled, sample, trees).select("doc_id", "text", F.explode("_found").alias("v"))
+    # The text between the places of a value tells where they are.
+    starts = _starts(F.split("text", _place(F.col("v.value")), -1), F.col("v.n"))
+    places = rows.select("doc_id", "v.*", F.explode(F.slice(starts, 2, F.size(starts))).alias("next"))
+    return places.select("doc_id", "value", (F.col("next") - F.col("n")).alias("start"), F.col("n").alias("length"), "probability")
 
 
 def secret_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Every credential found in the documents, named by its hash so that the report leaks none."""
+    """Every place of a credential in the documents, named by its hash so that the report leaks none."""
     found = find_secrets(read_table(spark, folder, "documents"))
     return found.select("doc_id", "start", "length", F.sha2("value", 256).alias("value_sha256"), "probability")
 
 
 def masked_secrets(spark: SparkSession, docs: DataFrame, mask: str = "[SECRET]") -> DataFrame:
     """``docs`` with every credential replaced by ``mask`` and n_chars brought up to date; no row is dropped."""
-    values = F.sort_array(F.collect_set(F.struct(F.length("value").alias("n"), "value")), asc=False)
-    found = find_secrets(docs).where("doc_id is not null").groupBy("doc_id").agg(values.alias("_found"))
+    literal = F.lit(mask.replace("\\", r"\\").replace("$", r"\$"))
     # Longest first, so that no secret is cut by a shorter one inside it.
-    text = F.aggregate("_found", F.col("text"), lambda t, v: F.replace(t, v["value"], F.lit(mask)))
-    joined = docs.join(found, "doc_id", "left").withColumn("text", F.when(F.col("_found").isNull(), F.col("text")).otherwise(text))
+    text = F.aggregate("_found", F.col("text"), lambda t, v: F.regexp_replace(t, _place(v["value"]), literal))
+    joined = _with_secrets(docs).withColumn("text", F.when(F.col("_found").isNull(), F.col("text")).otherwise(text))
     size = F.when(F.col("_found").isNull(), F.col("n_chars")).otherwise(F.length("text").cast("long"))
     return joined.withColumn("n_chars", size).select(docs.columns)

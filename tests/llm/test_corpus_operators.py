@@ -154,6 +154,21 @@ def test_secrets_are_found_and_masked(spark):
     assert all(masked[r[0]] == r[1] for r in rows[40:])
 
 
+def masked(spark, texts):
+    """The masked texts, in order; 40 assigned and 40 harmless numbers stand beside them."""
+    rng = random.Random(3)
+    rows = [(i, f'token = "{rng.randbytes(20).hex()}" and more') for i in range(40)] + [(50 + i, f"card {rng.randint(10**15, 10**16)}") for i in range(40)]
+    docs = spark.createDataFrame([*rows, *((i, t) for i, t in texts)], "doc_id long, text string").withColumn("n_chars", F.length("text").cast("long"))
+    return docs, secrets.masked_secrets(spark, docs)
+
+
+def test_every_place_of_a_secret_counts(spark):
+    key = random.Random(5).randbytes(20).hex()  # made up
+    docs, out = masked(spark, [(100, f'commit {key} then token = "{key}"')])
+    assert out.where("doc_id = 100").first().text == 'commit [SECRET] then token = "[SECRET]"'
+    assert sorted(r.start for r in secrets.find_secrets(docs).where("doc_id = 100").collect()) == [7, 62]
+
+
 def test_main_text():
     page = (
         '<html><head><title>T</title><script>var a="</p>";</script></head><body><nav><a href="/">Home</a></nav><div class="ad">Buy now.</div>'
