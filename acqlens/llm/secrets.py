@@ -140,8 +140,8 @@ def _with_secrets(docs: DataFrame, labelled: DataFrame | None = None, sample: in
     values = F.sort_array(F.collect_list(F.struct(F.length("value").alias("n"), "value", "probability")), asc=False)
     found = judged_values(docs, labelled, sample, trees).groupBy("doc_id", "text_hash").agg(values.alias("_found"))
     d, f = docs.alias("d"), found.alias("f")
-    # The text's hash tells apart rows that share a doc_id.
-    same = (F.col("d.doc_id") == F.col("f.doc_id")) & (F.xxhash64("d.text") == F.col("f.text_hash"))
+    # The text's hash finds rows without a doc_id, and tells apart those that share one.
+    same = F.col("d.doc_id").eqNullSafe(F.col("f.doc_id")) & (F.xxhash64("d.text") == F.col("f.text_hash"))
     return d.join(f, same, "left").select("d.*", "f._found")
 
 

@@ -169,6 +169,12 @@ def test_every_place_of_a_secret_counts(spark):
     assert sorted(r.start for r in secrets.find_secrets(docs).where("doc_id = 100").collect()) == [7, 62]
 
 
+def test_secrets_without_a_doc_id_are_masked(spark):
+    key = random.Random(6).randbytes(20).hex()  # made up
+    _, out = masked(spark, [(None, f'token = "{key}"'), (None, "nothing here")])
+    assert sorted(r.text for r in out.where("doc_id is null").collect()) == ["nothing here", 'token = "[SECRET]"']
+
+
 def test_main_text():
     page = (
         '<html><head><title>T</title><script>var a="</p>";</script></head><body><nav><a href="/">Home</a></nav><div class="ad">Buy now.</div>'
