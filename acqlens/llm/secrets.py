@@ -1,6 +1,7 @@
 """Find credentials in text: broad candidates, and a random forest that removes false positives.
 
-A candidate is any long run of key characters that has a digit.  Every occurrence is one of its own.  The forest
+A candidate is any long run of key characters, any value that follows the name of a
+credential, and the password of a URL.  Every occurrence is one of its own.  The forest
 looks at its length, how often the kind of character changes, how much of it
 ordinary words cover, whether it is part of a path, and the words around it.
 One occurrence judged a credential makes its value one wherever the text has it.
@@ -23,7 +24,16 @@ KEY = "[A-Za-z0-9+/_-]"
 NAMES = r"(?i:pass(?:word|wd|phrase)?|pwd|secret(?:[ _-]?key)?|token|api[ _-]?key|access[ _-]?key|private[ _-]?key|credentials?|auth|bearer)"
 #: What stands between such a name and its value if the value is assigned, not just the next word.
 ASSIGNS = r"""["'`]?\s{0,3}(?:=>|:=|[:=])\s{0,3}(?:(?i:bearer|basic|token)\s{1,3})?"""
-CANDIDATE = rf"(?<!{KEY})(?={KEY}*[0-9]){KEY}{{16,}}"
+#: The part of a URL before its password.
+LOGIN = r"""://[^\s/:@"'<>]*:"""
+#: A quoted value, or one that ends at white space, a quote, closing punctuation or the next assignment; never a URL or another assignment.
+VALUE = (
+    rf"""(?!\w{{1,20}}://|[^\s"'`]{{0,200}}{NAMES}["'`]?\s{{0,3}}[:=])"""
+    r"""((?<=["'`])[^"'`\r\n]++(?=["'`])|(?:[^\s"'`<>&;,.)]|[&;,](?!\s|\z|["'`<]|[\w .-]{1,30}=)|[.)](?!\s|\z|["'`<]))++)"""
+)
+CANDIDATE = (
+    rf"""({LOGIN})([^\s/"'<>]+)(?=@)|((?<!{KEY}){KEY}*?{NAMES}(?:{ASSIGNS}|\s{{1,3}})["'`]?){VALUE}|(?<!{KEY})({KEY}{{16,}})"""
+)
 #: Characters that no text has, set around candidates.
 OPEN, CLOSE = "\ufffe", "\uffff"
 #: Names of values that look random but are public.
@@ -54,7 +64,7 @@ def _starts(parts: Column, gap: Column) -> Column:
 
 def candidates(docs: DataFrame) -> DataFrame:
     """doc_id, text_hash, value, start (characters before it) and :data:`FEATURES` of every occurrence of a candidate in every row."""
-    marked = F.regexp_replace(F.translate("text", OPEN + CLOSE, "  "), F.lit(CANDIDATE), F.lit(f"{OPEN}$0{CLOSE}"))
+    marked = F.regexp_replace(F.translate("text", OPEN + CLOSE, "  "), F.lit(CANDIDATE), F.lit(f"$1$3{OPEN}$2$4$5{CLOSE}"))
     # Every second part is a candidate.
     found = docs.select("doc_id", "text", F.split(marked, f"[{OPEN}{CLOSE}]").alias("parts")).where(F.size("parts") > 1)
     found = found.withColumn("starts", _starts(F.col("parts"), F.lit(0)))
@@ -71,6 +81,7 @@ def candidates(docs: DataFrame) -> DataFrame:
     value, before = F.col("value"), F.col("before")
     changes = r"(?<=[a-z])[^a-z]|(?<=[A-Z])[^A-Z]|(?<=[0-9])[^0-9]"
     words = "|".join(sorted(WORDS, key=len, reverse=True))
+    login = before.rlike(f"{LOGIN}$") & F.col("after").startswith("@")
     return rows.select(
         "doc_id",
         "text_hash",
@@ -83,9 +94,9 @@ def candidates(docs: DataFrame) -> DataFrame:
         _share(value, r"(?i)[aeiouy]|[^\x00-\x7F]").alias("vowels"),
         value.rlike("^(?:[0-9a-f]+|[0-9A-F]+)$").cast("double").alias("hexadecimal"),
         (1 - F.length(F.regexp_replace(F.lower(value), words, "")) / F.length(value)).alias("word_cover"),
-        ((before.rlike(r"(?:://|[/.\\@])\S*$") | value.contains("/"))).cast("double").alias("in_path"),
+        (~login & (before.rlike(r"(?:://|[/.\\@])\S*$") | value.contains("/"))).cast("double").alias("in_path"),
         # Half for a value that only stands behind the name.
-        F.when(before.rlike(rf"""{NAMES}{ASSIGNS}["'`]?$"""), 1.0).when(before.rlike(rf"""{NAMES}\s{{1,3}}["'`]?$"""), 0.5).otherwise(0.0).alias("assigned"),
+        F.when(login | before.rlike(rf"""{NAMES}{ASSIGNS}["'`]?$"""), 1.0).when(before.rlike(rf"""{NAMES}\s{{1,3}}["'`]?$"""), 0.5).otherwise(0.0).alias("assigned"),
         before.rlike(PUBLIC).cast("double").alias("public"),
         before.rlike("[\"'`]$").cast("double").alias("quoted"),
         F.col("after").rlike(r"^\W*\s+\p{L}").cast("double").alias("word_after"),

@@ -175,6 +175,23 @@ def test_secrets_without_a_doc_id_are_masked(spark):
     assert sorted(r.text for r in out.where("doc_id is null").collect()) == ["nothing here", 'token = "[SECRET]"']
 
 
+def test_secrets_of_any_shape_are_masked(spark):
+    """All credentials are made up."""
+    texts = {
+        'password = "{}"': "hunter2abc",
+        "password: {}, then": "Tr0ub4dor&3",
+        "see postgres://app:{}@db.host/main": "s3cr3t!x",
+        "Server=x;Password={};Database=y": "ab1c$9",
+        'token = "{}"': "aKdjWqpZmNbVtRxy",
+        "my_long_database_password={}": "hunter2",
+        "Authorization: Bearer {}": "abc123def",
+    }
+    plain = "the password is required, a token of thanks, internationalization"
+    _, out = masked(spark, [*((100 + i, t.format(v)) for i, (t, v) in enumerate(texts.items())), (200, plain)])
+    got = {r.doc_id: r.text for r in out.where("doc_id >= 100").collect()}
+    assert got == {100 + i: t.format("[SECRET]") for i, t in enumerate(texts)} | {200: plain}
+
+
 def test_main_text():
     page = (
         '<html><head><title>T</title><script>var a="</p>";</script></head><body><nav><a href="/">Home</a></nav><div class="ad">Buy now.</div>'
