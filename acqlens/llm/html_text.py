@@ -1,16 +1,20 @@
 """Extract the main text of web pages by the distribution of text over their lines.
 
 Markup is stripped and every block element becomes a line.  Lines of menus,
-adverts and other page furniture weigh nothing, other lines weigh their text
-length.  The weights are summed over a sliding window: the text starts where
+adverts and other page furniture are left out, other lines weigh their text
+length without links.  The weights are summed over a sliding window: text starts where
 the sums surge above a threshold and ends where they dive to nothing.
+Tags are hints: lines of an article weigh more, and what only looks like
+furniture is text after all if no other text surges on the page.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -27,69 +31,109 @@ BLOCKS = frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that hold page furniture; a header inside the article belongs to it.
-FURNITURE = frozenset("nav header footer aside form menu button select dialog head".split())
-#: Words in a class, id or role that tell the same of any element.
+FURNITURE = frozenset("nav header footer aside menu button select dialog head".split())
+#: Whole names in a class, id or role by which any element looks like furniture, as a form does.
 CUES = re.compile(
-    r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|adverts?|advertisement|advertising|sponsor(?:ed)?|promo(?:tion)?|banner|"""
+    r"""\b(?:class|id|role)\s*=\s*(?:["'](?:[^"'>]*\s)?|(?=[^"'\s]))(?:(?:ads?|adverts?|advertisement|advertising|sponsor(?:ed)?|promo(?:tion)?|banner|"""
     r"""cookies?|consent|notice|alert|comments?|replies|disqus|sidebar|menu|nav|navbar|navigation|breadcrumbs?|footer|masthead|"""
     r"""share|sharing|social|related|newsletter|subscribe|subscription|popup|modal|paywall|login|signup|search|"""
-    r"""complementary|contentinfo)(?![a-z])""",
+    r"""complementary|contentinfo)(?:[-_](?:\d+|area|bar|banner|block|box|container|content|form|links?|list|menu|section|widget|wrapper))*)(?=["'\s>]|\Z)""",
     re.I,
 )
+ASIDE_END = re.compile("</aside", re.I)
 WINDOW, SURGE = 3, 80
 
 
-def page_lines(html: str) -> Iterator[tuple[str, int]]:
-    """(text, weight) of every line with text; 0 marks furniture, and lines of an article weigh at least a surge."""
+class Line(NamedTuple):
+    text: str
+    weight: int
+    #: Number of the article around the line, or 0.
+    article: int
+    #: Numbers of the elements around it that look like furniture.
+    doubtful: tuple[int, ...]
+
+
+def page_lines(html: str) -> Iterator[Line]:
+    """Every line with text that is not certainly furniture."""
     html = HIDDEN.sub(" ", html) if "<" in html else html
     parts: list[str] = []
-    skipped, depth, article = "", 0, 0  # the furniture element being read, how deep its tag is nested, open articles
+    linked = 0  # characters of the line that are links
+    around: list[list] = []  # open furniture: name, how deep its tag is nested, number if doubtful or 0
+    link, depth, articles, number = False, 0, 0, 0
     at = 0
 
-    def line() -> Iterator[tuple[str, int]]:
+    def line() -> Iterator[Line]:
+        nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
+        if text and all(n for _, _, n in around):
+            weight = len(text) + SURGE if depth else max(0, len(text) - linked)
+            yield Line(text, weight, articles if depth else 0, tuple(n for _, _, n in around))
         parts.clear()
-        if text:
-            yield text, 0 if skipped else len(text) + (SURGE if article else 0)
+        linked = 0
 
     for m in TAG.finditer(html):
         parts.append(html[at : m.start()])
+        linked += link * len(parts[-1])
         at = m.end()
         name = (m[2] or "").lower()
         closing = bool(m[1])
         main = name in ("article", "main")
         if name == "br":
             parts.append(" ")
+        certain = name in FURNITURE and not (name == "header" and depth)
         furniture = not closing and name not in VOID and name not in ("html", "body") and not main
-        furniture = furniture and ((name in FURNITURE and not (name == "header" and article)) or bool(m[3] and CUES.search(m[3])))
-        if name in BLOCKS or furniture or name == skipped:
+        furniture = furniture and (certain or name == "form" or bool(m[3] and CUES.search(m[3])))
+        same = next((e for e in reversed(around) if e[0] == name), None)
+        if name in BLOCKS or furniture or same:
             yield from line()
+        if name == "a":
+            link = not closing
         if main:
-            article = max(0, article - 1) if closing else article + 1
-            if not closing and skipped in FURNITURE:  # furniture that was never closed ends here
-                skipped = ""
-        elif skipped:
-            depth += (name == skipped) * (-1 if closing else 1)
-            if not depth:
-                skipped = ""
+            if not closing:
+                # Furniture that was never closed ends here; an aside may have articles of its own.
+                while around and around[-1][0] in FURNITURE and not (around[-1][0] == "aside" and ASIDE_END.search(html, at)):
+                    around.pop()
+            if all(n for _, _, n in around):
+                articles += not closing and not depth
+                depth = max(0, depth - 1) if closing else depth + 1
         elif furniture:
-            skipped, depth = name, 1
+            number += 1
+            around.append([name, 1, 0 if certain else number])
+        elif same:
+            same[1] += -1 if closing else 1
+            if not same[1]:  # what is still open inside ends too
+                del around[next(i for i, e in enumerate(around) if e is same) :]
     parts.append(html[at:])
     yield from line()
 
 
+def _surges(lines: list[Line]) -> list[bool]:
+    """Whether the weights of each line and those after it in its window reach a surge."""
+    return [sum(n.weight for n in lines[i : i + WINDOW]) >= SURGE for i in range(len(lines))]
+
+
 def main_text(html: str) -> str:
     """The lines between surge and dive points of a page, joined by line breaks."""
-    lines = list(page_lines(html))
-    if any(w >= SURGE and len(t) < w for t, w in lines):  # the page marks its article: the rest weighs nothing
-        lines = [(t, w if len(t) < w else 0) for t, w in lines]
-    weights = [w for _, w in lines]
-    kept, inside = [], False
-    for i, (text, weight) in enumerate(lines):
-        ahead = sum(weights[i : i + WINDOW])
-        inside = weight > 0 and (inside or ahead >= SURGE)
+    every = list(page_lines(html))
+    lines = [n for n in every if not n.doubtful]
+    if not any(_surges(lines)) and any(_surges(every)):
+        # Nothing else is text: take the doubtful elements with most text, from the outside in, until it surges.
+        sizes: Counter[int] = Counter()
+        for n in every:
+            sizes.update(dict.fromkeys(n.doubtful, n.weight))
+        taken: set[int] = set()
+        for element, _ in sorted(sizes.items(), key=lambda e: (-e[1], e[0])):
+            taken.add(element)
+            lines = [n for n in every if taken.issuperset(n.doubtful)]
+            if any(_surges(lines)):
+                break
+    kept, inside, article = [], False, 0
+    # Furniture is not among the lines, so an advert does not end the text around it.
+    for n, surge in zip(lines, _surges(lines)):
+        inside = n.weight > 0 and (surge or (inside and n.article == article))
+        article = n.article
         if inside:
-            kept.append(text)
+            kept.append(n.text)
     return "\n".join(kept)
 
 

@@ -200,3 +200,17 @@ def test_main_text():
     )
     assert html_text.main_text(page) == "Fish & chips\nFirst bold text.\nSecond."
     assert html_text.main_text("") == "" and html_text.main_text("<p>") == ""
+
+
+def test_main_text_needs_no_article_tag():
+    story = "<p>" + "A long sentence of the story. " * 5 + "</p>"
+    text = ("A long sentence of the story. " * 5).strip()
+    assert html_text.main_text(f"<div>{story}</div><aside><article><p>Teaser</p></article></aside>") == text
+    assert text in html_text.main_text(f"<div>{story}</div><article><p>Teaser</p></article>")
+
+
+def test_main_text_survives_what_looks_like_furniture():
+    text = ("A long sentence of the story. " * 5).strip()
+    for around in ('<div class="content no-sidebar">{}</div>', '<div class="has-sidebar"><article>{}</article></div>', "<form>{}</form>"):
+        page = around.format(f'<nav>Home</nav><p>{text}</p><div class="ad">Buy now.</div><p>The end.</p>')
+        assert html_text.main_text(f"<body>{page}<footer>Imprint</footer></body>") == f"{text}\nThe end.", around
