@@ -12,6 +12,9 @@ window and only where repeats are possible:
    8-byte strings are split by the buckets of later offsets, again and again,
    until a bucket holds equal windows.  A window is removed if its bucket has a smaller document.
 
+A common phrase shorter than a window can give very many different stretches one key.
+The windows of such stretches are dealt out one by one, by a hash of all their bytes.
+
 What a batch of documents can settle itself, it does before anything is
 shuffled: a frequent passage leaves each batch once, however many documents share it.
 """
@@ -177,15 +180,57 @@ def repeated_windows(data: bytes, first: np.ndarray, window: int) -> tuple[np.nd
     return active, bucket
 
 
+def crowded_keys(docs: DataFrame, window: int, limit: int) -> np.ndarray:
+    """Keys whose stretches hold more than ``limit`` bytes in all, as estimated from an even part of the documents."""
+    part = max(1, limit // (1000 * window))
+
+    def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, _, _, count = _batch_stretches(batch.column(0).to_pylist(), window)
+            keys, at = np.unique(keys, return_inverse=True)
+            size = np.bincount(at, count + window - 1, len(keys)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view("<i8")), pa.array(size)], ["key", "size"])
+
+    some = docs.where(F.pmod(F.xxhash64("doc_id", F.lit(11)), F.lit(part)) == 0).select("text")
+    totals = some.mapInArrow(sizes, "key long, size long").groupBy("key").agg(F.sum("size").alias("size"))
+    return np.array([r.key for r in totals.where(F.col("size") * part > limit).collect()], "<i8").view("<u8")
+
+
+def _settle(ids: np.ndarray, texts: list[bytes], owner: np.ndarray, start: np.ndarray, count: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """(numbers of the stretches still to be compared, of those that repeat one in a smaller document of the batch)."""
+    order = np.argsort(ids[owner], kind="stable")
+    least: dict[bytes, int] = {}
+    kept, settled = [], []
+    for i, o, a, n in zip(order.tolist(), owner[order].tolist(), start[order].tolist(), count[order].tolist()):
+        # The same stretch in a smaller document of this batch: all of it is a repeat.
+        smaller = least.setdefault(texts[o][a : a + n + window - 1], o)
+        if ids[smaller] < ids[o]:
+            settled.append(i)
+        elif smaller == o:
+            kept.append(i)
+    kept, settled = np.array(kept, np.int64), np.array(settled, np.int64)
+    # Copies within one document that are no repeat of a smaller one need their own entry.
+    own = np.setdiff1d(order, np.concatenate((kept, settled)))
+    return np.concatenate((kept, own)), settled
+
+
+def _single_windows(texts: list[bytes], owner: np.ndarray, start: np.ndarray, count: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
+    """(key, owner, start, count) of every window of the stretches, each a stretch of its own with a hash of all its bytes as key."""
+    start = np.repeat(start - (count.cumsum() - count), count) + np.arange(count.sum())
+    owner = np.repeat(owner, count)
+    keys = [hashlib.blake2b(texts[o][a : a + window], digest_size=8).digest() for o, a in zip(owner.tolist(), start.tolist())]
+    return np.frombuffer(b"".join(keys), "<u8"), owner, start, np.ones(len(start), np.int64)
+
+
 STRETCHES = "bucket long, docs binary, starts binary, counts binary, data binary"
 SPANS = "doc_id long, tag long, start long, stop long"
 
 
-def repeated_spans(docs: DataFrame, window: int, buckets: int) -> DataFrame:
+def repeated_spans(docs: DataFrame, window: int, buckets: int, crowded: np.ndarray) -> DataFrame:
     """(doc_id, tag, start, stop) of byte ranges that also occur in a smaller document; ranges may overlap.
 
     ``docs`` has doc_id, tag (a hash of the text, which tells apart texts under one id), text and
-    shared (the keys that :func:`shared_keys` found).
+    shared (the keys that :func:`shared_keys` found).  ``crowded`` has the keys whose windows are dealt out one by one.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,21 +242,14 @@ def repeated_spans(docs: DataFrame, window: int, buckets: int) -> DataFrame:
             shared = batch.column(3).flatten().to_numpy().view("<u4") | (of_text << np.uint64(32))
             wanted = np.isin((keys & SHORT) | (owner.astype(np.uint64) << np.uint64(32)), shared)
             keys, owner, start, count = keys[wanted], owner[wanted], start[wanted], count[wanted]
-            order = np.argsort(ids[owner], kind="stable")
-            least: dict[bytes, int] = {}
-            kept, settled = [], []
-            for i, o, a, n in zip(order.tolist(), owner[order].tolist(), start[order].tolist(), count[order].tolist()):
-                # The same stretch in a smaller document of this batch: all of it is a repeat.
-                smaller = least.setdefault(texts[o][a : a + n + window - 1], o)
-                if ids[smaller] < ids[o]:
-                    settled.append(i)
-                elif smaller == o:
-                    kept.append(i)
+            kept, settled = _settle(ids, texts, owner, start, count, window)
+            many = np.isin(keys[kept], crowded)
+            if many.any():
+                single = _single_windows(texts, *(c[kept[many]] for c in (owner, start, count)), window)
+                open_, repeats = _settle(ids, texts, *single[1:], window)
+                kept, settled = np.append(kept[~many], open_ + len(keys)), np.append(settled, repeats + len(keys))
+                keys, owner, start, count = map(np.append, (keys, owner, start, count), single)
             rows = []
-            kept, settled = np.array(kept, np.int64), np.array(settled, np.int64)
-            # Copies within one document that are no repeat of a smaller one need their own entry.
-            own = np.setdiff1d(order, np.concatenate((kept, settled)))
-            kept = np.concatenate((kept, own))
             for some, is_settled in ((kept, False), (settled, True)):
                 for bucket, at in _split(_bucket(keys[some], buckets) if not is_settled else owner[some] % buckets):
                     at = some[at]
@@ -287,7 +325,9 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     named = rows.where(f"doc_id is not null and octet_length(text) >= {window}")
     keys = shared_keys(named, window, total // KEY_BUCKET + 1).groupBy("doc_id").agg(F.collect_list("key").alias("shared"))
     searched = named.join(keys.join(alone, "doc_id", "left_semi"), "doc_id").select("doc_id", F.xxhash64("text").alias("tag"), "text", "shared")
-    spans = repeated_spans(searched, window, total // STRETCH_BUCKET + 1)
+    # A key can only be too large for a bucket if the corpus is.
+    crowded = crowded_keys(named, window, STRETCH_BUCKET) if total > STRETCH_BUCKET else np.empty(0, "<u8")
+    spans = repeated_spans(searched, window, total // STRETCH_BUCKET + 1, crowded)
     merged = spans.groupBy("doc_id", "tag").agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("spans"))
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -54,6 +54,27 @@ def test_suffix_dedup_matches_brute_force(spark, docs, texts):
     assert suffix_dedup.remove_repeats(empty(spark)).count() == 0
 
 
+def test_windows_around_a_common_phrase_are_spread(spark, monkeypatch):
+    """A phrase shorter than a window, with other text around it in every document, leaves no task with all of them."""
+    rng = random.Random(9)
+    noise = lambda n: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+    phrase = "All rights reserved by the authors of this."
+    texts = [f"{noise(60)}{phrase}{noise(60)}" for _ in range(400)]
+    texts += [noise(9) + t[30:140] for t in texts[:20]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    monkeypatch.setattr(suffix_dedup, "STRETCH_BUCKET", 4000)
+    crowded = suffix_dedup.crowded_keys(docs.select("doc_id", F.col("text").cast("binary").alias("text")), 50, 4000)
+    assert len(crowded) > 0
+    data = [t.encode() for t in texts]
+    keys, owner, start, count = suffix_dedup.stretches(data, 50)
+    many = np.isin(keys, crowded)
+    single = suffix_dedup._single_windows(data, owner[many], start[many], count[many], 50)
+    sizes = np.bincount(suffix_dedup._bucket(single[0], 20))
+    assert sizes.max() < 2 * sizes.mean()
+    got = {r.doc_id: r.n_removed for r in suffix_dedup.remove_repeats(docs).collect()}
+    assert got == {i: 110 if i >= 400 else 0 for i in range(420)}
+
+
 def test_near_duplicates_match_brute_force(spark, docs, texts):
     got = {r.doc_id: r for r in simhash.near_duplicates(docs).collect()}
     prints = {i: simhash.simhash((t or "").encode(), 3) for i, t in texts.items()}
