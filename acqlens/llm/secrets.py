@@ -122,9 +122,9 @@ def judged_values(docs: DataFrame, labelled: DataFrame | None, sample: int, tree
     """doc_id, text_hash, value and probability of every value that is a credential at one of its occurrences."""
     found = cut(candidates(docs))
     known = clear_cases(found) if labelled is None else labelled
-    by_hash = F.xxhash64(*FEATURES)
-    # As many of either kind as half the sample holds, so that rare secrets are not outnumbered.
-    picked = [known.where(f"secret = {s}").orderBy(by_hash).limit(sample // 2).select(*FEATURES, "secret") for s in (0, 1)]
+    # As many of either kind as half the sample holds, so that rare secrets are not outnumbered.  They are drawn row by row:
+    # a hash of the features would take all of the equal cases, such as numbers of one length, or none.
+    picked = [known.where(f"secret = {s}").orderBy(F.rand(7)).limit(sample // 2).select(*FEATURES, "secret") for s in (0, 1)]
     train = cut(picked[0].union(picked[1]))
     # Kinds of secrets that are rare in the corpus are too few to learn from, so clear ones stand without the forest.
     clear = clear_cases(found).where("secret = 1").withColumn("p", F.lit(1.0))
