@@ -46,8 +46,10 @@ WORDS = (
     "page index view item list data date time version release build update download upload content static assets media news blog post "
     "article product category search archive public default config module package service server client model table column"
 ).split()
-#: Text kept before and after a candidate.
-CONTEXT = 48
+#: Text kept before and after a candidate, and parts of the text (candidates and what lies between) that it is taken from.
+CONTEXT, AROUND = 48, 9
+#: Parts of a text whose places are added up at a time.
+RUN = 500
 FEATURES = ["length", "transitions", "digits", "capitals", "vowels", "hexadecimal", "word_cover", "in_path", "assigned", "public", "quoted", "word_after"]
 
 
@@ -55,29 +57,42 @@ def _share(value: Column, pattern: str) -> Column:
     return F.regexp_count(value, F.lit(pattern)) / F.length(value)
 
 
+def _running_starts(sizes: Column, first: Column) -> Column:
+    """``first`` and its sums with ever more of ``sizes``, the last left out."""
+    none = F.struct(first.alias("at"), F.array().cast("array<int>").alias("starts"))
+    step = lambda s, size: F.struct((s["at"] + size).alias("at"), F.array_append(s["starts"], s["at"]).alias("starts"))
+    return F.aggregate(sizes, none, step, lambda s: s["starts"])
+
+
 def _starts(parts: Column, gap: Column) -> Column:
-    """Where each part begins if ``gap`` characters stand between them."""
-    none = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts"))
-    step = lambda s, part: F.struct((s["at"] + F.length(part) + gap).alias("at"), F.array_append(s["starts"], s["at"]).alias("starts"))
-    return F.aggregate(parts, none, step, lambda s: s["starts"])
+    """Where each part begins if ``gap`` characters stand between them.
+
+    Appending copies an array, so the parts of a very long text are added up in runs of :data:`RUN`.
+    """
+    sizes = F.transform(parts, lambda part: F.length(part) + gap)
+    runs = F.transform(F.sequence(F.lit(1), F.greatest(F.size(parts), F.lit(1)), F.lit(RUN)), lambda i: F.slice(sizes, i, F.lit(RUN)))
+    totals = F.transform(runs, lambda run: F.aggregate(run, F.lit(0), lambda a, b: a + b))
+    return F.flatten(F.zip_with(runs, _running_starts(totals, F.lit(0)), _running_starts))
 
 
 def candidates(docs: DataFrame) -> DataFrame:
     """doc_id, text_hash, value, start (characters before it) and :data:`FEATURES` of every occurrence of a candidate in every row."""
     marked = F.regexp_replace(F.translate("text", OPEN + CLOSE, "  "), F.lit(CANDIDATE), F.lit(f"$1$3{OPEN}$2$4$5{CLOSE}"))
-    # Every second part is a candidate.
-    found = docs.select("doc_id", "text", F.split(marked, f"[{OPEN}{CLOSE}]").alias("parts")).where(F.size("parts") > 1)
-    found = found.withColumn("starts", _starts(F.col("parts"), F.lit(0)))
+    # Every second part is a candidate.  No filter on the parts: Spark would search each text twice for it.
+    found = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.split(marked, f"[{OPEN}{CLOSE}]").alias("parts"))
+    found = found.withColumn("starts", F.when(F.size("parts") > 1, _starts(F.col("parts"), F.lit(0))))
+    # Context comes from the parts around, as finding a place in a long text means reading it from its beginning.
+    near = lambda first, last: F.array_join(F.slice("parts", first + 1, last - first + 1), "")
     context = F.transform(
         F.sequence(F.lit(1), F.size("parts") - 1, F.lit(2)),
         lambda i: F.struct(
             F.get("parts", i).alias("value"),
             F.get("starts", i).alias("start"),
-            F.substring("text", F.greatest(F.get("starts", i) + 1 - CONTEXT, F.lit(1)), F.least(F.get("starts", i), F.lit(CONTEXT))).alias("before"),
-            F.substring("text", F.get("starts", i) + 1 + F.length(F.get("parts", i)), F.lit(CONTEXT)).alias("after"),
+            F.right(near(F.greatest(i - AROUND, F.lit(0)), i - 1), F.lit(CONTEXT)).alias("before"),
+            F.left(near(i + 1, i + AROUND), F.lit(CONTEXT)).alias("after"),
         ),
     )
-    rows = found.select("doc_id", F.xxhash64("text").alias("text_hash"), F.inline(context))
+    rows = found.select("doc_id", "text_hash", F.inline(F.when(F.size("parts") > 1, context)))
     value, before = F.col("value"), F.col("before")
     changes = r"(?<=[a-z])[^a-z]|(?<=[A-Z])[^A-Z]|(?<=[0-9])[^0-9]"
     words = "|".join(sorted(WORDS, key=len, reverse=True))

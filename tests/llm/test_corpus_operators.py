@@ -235,3 +235,21 @@ def test_main_text_survives_what_looks_like_furniture():
     for around in ('<div class="content no-sidebar">{}</div>', '<div class="has-sidebar"><article>{}</article></div>', "<form>{}</form>"):
         page = around.format(f'<nav>Home</nav><p>{text}</p><div class="ad">Buy now.</div><p>The end.</p>')
         assert html_text.main_text(f"<body>{page}<footer>Imprint</footer></body>") == f"{text}\nThe end.", around
+
+
+def test_common_numbers_are_no_secrets_however_small_the_training_sample(spark):
+    rng = random.Random(2)
+    digits = lambda n: "".join(rng.choices("0123456789", k=n))
+    harmless = [f"Card {digits(16)} was charged, see photos/{'a' * (i % 9)}/holiday_{i}.jpg and note {digits(20)}." for i in range(400)]
+    keys = [f"password={''.join(rng.choices('abcdef0123456789', k=18))} is set" for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(harmless + keys)), "doc_id long, text string")
+    found = secrets.find_secrets(docs, sample=100).collect()
+    assert {r.doc_id for r in found} == set(range(400, 460))
+
+
+def test_candidates_of_a_very_long_text_keep_their_places(spark):
+    rng = random.Random(6)
+    words = ["".join(rng.choices("abcdefgh0123", k=rng.randint(3, 20))) for _ in range(9_000)]
+    text = " ".join(words)
+    found = secrets.candidates(spark.createDataFrame([(1, text)], "doc_id long, text string")).select("value", "start").collect()
+    assert len(found) > 2 * secrets.RUN and all(text[r.start : r.start + len(r.value)] == r.value for r in found)
