@@ -6,12 +6,14 @@ so rerunning it, or rerunning it after a stop midway, leaves the same tables.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from acqlens import __version__
 from acqlens.operators import channels as ch
 from acqlens.operators import cohorts as co
 from acqlens.operators import experiments as ex
@@ -20,7 +22,7 @@ from acqlens.operators import prepare as pr
 from acqlens.operators import quality as qa
 from acqlens.operators.order_summary import customer_totals_from_days, kept_days_from_order_days, order_days
 from acqlens.sources.csv_io import csv_export
-from acqlens.sources.tables import row_count_manifest, table_replace
+from acqlens.sources.tables import row_count_manifest, stored_table, table_properties, table_replace
 from acqlens.sources.warehouse import Warehouse
 
 
@@ -70,31 +72,65 @@ REPORTS: dict[str, Report] = {
 }
 
 
+#: Warehouse tables that each report reads.
+REPORT_INPUTS: dict[str, tuple[str, ...]] = {
+    "cohort_ltv": ("months", "marketing_channels", "customers", "customer_orders"),
+    "buyer_file_health": ("marketing_channels", "customers", "customer_orders"),
+    "paid_social_audit": ("marketing_channels", "customers", "customer_orders", "meta_spend"),
+    "holdout_incrementality": ("mail_assignments", "customer_orders"),
+    "channel_acquisition_summary": ("marketing_channels", "customers"),
+    "first_customers_per_channel": ("marketing_channels", "customers"),
+    "data_quality_report": ("months", "marketing_channels", "customers", "customer_orders"),
+    "cohort_spine": ("months", "marketing_channels", "customers"),
+    "channel_margin": ("marketing_channels", "customers", "customer_orders"),
+    "monthly_spend": ("channel_monthly_spend",),
+    "paid_monthly_spend": ("channel_monthly_spend",),
+    "acquisition_economics": ("months", "marketing_channels", "customers", "customer_orders", "channel_monthly_spend"),
+}
+#: Report property that holds the state of its inputs when it was computed.
+INPUTS = "inputs"
+
+
+def report_state(warehouse: Warehouse, tables: tuple[str, ...], known: dict[str, str]) -> str:
+    """A hash of the library's version and of the files behind ``tables``; ``known`` remembers each table's."""
+    for table in tables:
+        if table not in known:
+            known[table] = warehouse.fingerprint(table)
+    return hashlib.sha256("|".join([__version__, *(f"{t}={known[t]}" for t in tables)]).encode()).hexdigest()
+
+
 def report_refresh(
     warehouse: Warehouse,
     database: str | None = None,
     location: str | None = None,
     reports: dict[str, Report] = REPORTS,
 ) -> DataFrame:
-    """Compute every report, replace a table of the same name for each, and return ``report, row_count``.
+    """Compute every report whose inputs changed, publish each under its name, and return ``report, row_count``.
 
-    Orders are summarised once and shared by the reports that need them.
+    Each report keeps a hash of the files that it was computed from.  Where they are the same
+    as before, the report stands as it is, so a rerun on unchanged data computes nothing.  Otherwise
+    orders are summarised once and shared by the reports that need them.
     Reports run one after another; an error in any of them fails the job
-    instead of being skipped.  ``location`` places the tables' files under one
+    instead of being skipped.  ``location`` places the reports' files under one
     folder (``<location>/<report>``); otherwise they live in the session's
-    warehouse.  The manifest counts the rows of the written tables.
+    warehouse.  A report without an entry in :data:`REPORT_INPUTS` is always computed.
+    The manifest counts the rows of the published reports.
     """
     spark = warehouse.spark
     if database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    facts = OrderFacts.build(warehouse.orders)
-    names = []
-    for report, build in reports.items():
-        name = f"{database}.{report}" if database else report
+    names = {report: f"{database}.{report}" if database else report for report in reports}
+    known: dict[str, str] = {}
+    states = {r: report_state(warehouse, REPORT_INPUTS[r], known) for r in reports if r in REPORT_INPUTS}
+    stale = [r for r in reports if r not in states or table_properties(spark, names[r]).get(INPUTS) != states[r]]
+    facts = None
+    for report in stale:
+        if facts is None and "customer_orders" in REPORT_INPUTS.get(report, ("customer_orders",)):
+            facts = OrderFacts.build(warehouse.orders)
         path = f"{location.rstrip('/')}/{report}" if location else None
-        table_replace(build(warehouse, facts), name, path)
-        names.append(name)
-    manifest = row_count_manifest(spark, names, label="report")
+        state = {INPUTS: states[report]} if report in states else None
+        table_replace(reports[report](warehouse, facts), names[report], path, properties=state)
+    manifest = row_count_manifest(spark, list(names.values()), label="report")
     return manifest.withColumn("report", F.element_at(F.split("report", r"\."), -1))
 
 
@@ -161,7 +197,7 @@ def promote_prospects_merge(
     """
     current = spark.table(customers_table)
     new_rows = pr.promote_prospects(assignments, orders, current, months, channels, window_days)
-    new_rows.select(*current.columns).write.mode("append").insertInto(customers_table)
+    new_rows.select(*current.columns).write.mode("append").insertInto(stored_table(spark, customers_table))
     return spark.table(customers_table).select(*pr.CUSTOMER_COLUMNS)
 
 
@@ -182,18 +218,21 @@ def holdout_assignment_publish(
     of ``drops`` ends up with exactly its new assignment.
     """
     fresh = pr.holdout_assignment(pr.mail_audience(drops, customers, prospects), cap, mailed_share, seed)
-    target_cols = spark.table(assignments_table).columns
+    if spark.sparkContext.getCheckpointDir():
+        fresh = fresh.checkpoint()  # at most ``cap`` rows a drop, read twice below
+    stored = stored_table(spark, assignments_table)
+    columns = spark.table(stored).columns
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        fresh.select(*target_cols).write.mode("overwrite").insertInto(assignments_table)
+        fresh.select(*columns).write.mode("overwrite").insertInto(stored)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    written = spark.table(assignments_table).select("drop_id").distinct()
+    written = spark.table(stored).select("drop_id").distinct()
     empty = drops.select("drop_id").distinct().join(fresh.select("drop_id").distinct(), "drop_id", "left_anti")
     for row in empty.join(written, "drop_id").collect():
         literal = row.drop_id.replace("'", "''")
-        spark.sql(f"ALTER TABLE {assignments_table} DROP IF EXISTS PARTITION (drop_id = '{literal}')")
+        spark.sql(f"ALTER TABLE {stored} DROP IF EXISTS PARTITION (drop_id = '{literal}')")
     return spark.table(assignments_table).select(*pr.ASSIGNMENT_COLUMNS)
 
 

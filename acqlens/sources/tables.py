@@ -14,44 +14,94 @@ from acqlens.sources.csv_io import csv_ingest
 from acqlens.sources.schemas import TABLE_SCHEMAS
 
 
+#: View property that names the stored table behind a published name.
+VERSION = "stored_as"
+
+# Stored versions that this process wrote, by published name, oldest first.  Only these are ever removed.
+_WRITTEN: dict[str, list[str]] = {}
+
+
 def table_replace(
     df: DataFrame,
     name: str,
     path: str | None = None,
     partition_by: list[str] | None = None,
     bucket_by: tuple[int, str] | None = None,
+    properties: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Create or replace table ``name`` with the rows of ``df``; rerunning leaves the same table.
+    """Create or replace ``name`` with the rows of ``df``; rerunning leaves the same table.
 
-    The new rows go to a folder of their own and become a complete table first;
-    only then does the name pass to it.  If the query or the write fails, the old table
-    stays as it was, and what a stopped run left behind never blocks the next run.
+    The rows become a stored version of their own, and ``name`` is a view of it.  Once the version is
+    complete, the view moves to it in one step of the catalog.  Readers find the earlier rows or the new
+    ones at any time, and a run that fails or stops changes nothing that they see and never blocks the next one.
 
-    ``path`` chooses the folder below which the table's versions lie; without it
-    they lie in the database's folder.  Files of earlier versions stay there until
-    the storage's own clean-up removes them.  ``bucket_by = (n, column)``
-    hash-buckets and sorts the rows by that column into ``n`` buckets, so later
-    aggregations and joins on it reuse the layout instead of shuffling.
+    ``path`` chooses the folder below which versions lie; without it they lie in the database's
+    folder.  ``bucket_by = (n, column)`` hash-buckets and sorts the rows by that column into ``n`` buckets,
+    so later aggregations and joins on it reuse the layout instead of shuffling.  ``properties`` are kept with the name.
     """
-    spark = df.sparkSession
-    version = uuid4().hex[:12]
-    root = path.rstrip("/") if path else f"{_database_folder(spark, name)}/{name.rpartition('.')[2]}-versions"
-    staged = f"{name}_{version}"
-    writer = df.write.format("parquet").option("path", f"{root}/{version}")
+    version = store_version(df, name, path, partition_by, bucket_by)
+    return publish_version(df.sparkSession, name, version, properties)
+
+
+def store_version(
+    df: DataFrame,
+    name: str,
+    path: str | None = None,
+    partition_by: list[str] | None = None,
+    bucket_by: tuple[int, str] | None = None,
+) -> str:
+    """Write ``df`` as a new stored version of ``name``, which nobody reads yet, and return the version's own name."""
+    suffix = uuid4().hex[:12]
+    version = f"{qualified(df.sparkSession, name)}_{suffix}"
+    writer = df.write.format("parquet")
+    if path:
+        writer = writer.option("path", f"{path.rstrip('/')}/{suffix}")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if bucket_by:
         buckets, column = bucket_by
         writer = writer.bucketBy(buckets, column).sortBy(column)
-    writer.saveAsTable(staged)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"ALTER TABLE {staged} RENAME TO {name}")
+    writer.saveAsTable(version)
+    return version
+
+
+def publish_version(
+    spark: SparkSession, name: str, version: str, properties: Mapping[str, str] | None = None, keep: int = 1
+) -> DataFrame:
+    """Let ``name`` show the stored ``version``, and drop earlier versions that this process wrote, except the last ``keep``.
+
+    The versions kept serve queries that began before the switch.  Versions of other runs stay until their
+    owner drops them.  A plain table called ``name`` is renamed out of the way first, once.
+    """
+    name = qualified(spark, name)
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "VIEW":
+        spark.sql(f"ALTER TABLE {name} RENAME TO {name}_{uuid4().hex[:12]}")
+    told = {**(properties or {}), VERSION: version}
+    listed = ", ".join(f"'{key}' = '{value}'" for key, value in told.items())
+    spark.sql(f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES ({listed}) AS SELECT * FROM {version}")
+    written = _WRITTEN.setdefault(name, [])
+    if version not in written:
+        written.append(version)
+    while len(written) > keep + 1:
+        spark.sql(f"DROP TABLE IF EXISTS {written.pop(0)}")
     return spark.table(name)
 
 
-def _database_folder(spark: SparkSession, name: str) -> str:
-    database = name.rpartition(".")[0] or spark.catalog.currentDatabase()
-    return spark.catalog.getDatabase(database).locationUri.rstrip("/")
+def qualified(spark: SparkSession, name: str) -> str:
+    """``name`` with its database."""
+    return name if "." in name else f"{spark.catalog.currentDatabase()}.{name}"
+
+
+def table_properties(spark: SparkSession, name: str) -> dict[str, str]:
+    """The properties kept with a published name; empty if there is no such name."""
+    if not spark.catalog.tableExists(name):
+        return {}
+    return {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+
+
+def stored_table(spark: SparkSession, name: str) -> str:
+    """The stored table that ``name`` shows, for appending rows or replacing partitions; a plain table is its own."""
+    return table_properties(spark, name).get(VERSION, name)
 
 
 def row_count_manifest(spark: SparkSession, names: list[str], label: str = "table") -> DataFrame:
@@ -77,24 +127,22 @@ def warehouse_load(
 ) -> DataFrame:
     """Load every warehouse table from ``<csv_dir>/<table><suffix>`` with its declared schema.
 
-    Every file is parsed in full first: a missing or unknown column, or a value
-    that does not fit its column, fails the load with the table named, before any table is touched.  Only
-    then is each named table replaced whole, so a rerun is idempotent.  With
+    Every file is parsed once, into a stored version that nobody reads yet: a missing or unknown column, or a value
+    that does not fit its column, fails the load with the table named, before any name is touched.  Only
+    then does each name move to its new version, so a rerun is idempotent.  With
     ``customer_buckets`` the customer-keyed tables are bucketed by
     ``customer_id`` into that many buckets.  Returns ``table_name, row_count``.
     """
-    sources = {}
+    versions = {}
     for table, schema in schemas.items():
+        name = f"{database}.{table}" if database else table
+        bucket = (customer_buckets, "customer_id") if customer_buckets and table in CUSTOMER_KEYED else None
         try:
-            df = sources[table] = csv_ingest(spark, f"{csv_dir.rstrip('/')}/{table}{suffix}", schema, complete=True)
-            df.write.format("noop").mode("overwrite").save()
+            df = csv_ingest(spark, f"{csv_dir.rstrip('/')}/{table}{suffix}", schema, complete=True)
+            versions[name] = store_version(df, name, bucket_by=bucket)
         except Exception as err:
             raise ValueError(f"warehouse load failed on table {table}: {err}") from err
-    names = []
-    for table, df in sources.items():
-        name = f"{database}.{table}" if database else table
-        bucket = (customer_buckets, "customer_id") if customer_buckets and table in CUSTOMER_KEYED else None
-        table_replace(df, name, bucket_by=bucket)
-        names.append(name)
-    manifest = row_count_manifest(spark, names, label="table_name")
+    for name, version in versions.items():
+        publish_version(spark, name, version)
+    manifest = row_count_manifest(spark, list(versions), label="table_name")
     return manifest.withColumn("table_name", F.element_at(F.split("table_name", r"\."), -1))

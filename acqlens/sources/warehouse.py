@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from acqlens.sources.schemas import OPTIONAL_SCHEMAS, TABLE_SCHEMAS
+from acqlens.sources.tables import stored_table
 
 
 class Warehouse:
@@ -41,6 +43,14 @@ class Warehouse:
             return self.spark.table(f"{self.database}.{name}").select(*[f.name for f in schema.fields])
         return self.spark.read.schema(schema).parquet(self.path(name))
 
+    def fingerprint(self, name: str) -> str:
+        """A short text that changes when a file of the table does: by its name, size or time of change."""
+        stored = self.spark.table(stored_table(self.spark, f"{self.database}.{name}")) if self.database else self.table(name)
+        file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+        files = stored.select(file.alias("file")).groupBy("file").agg(F.count("*").alias("n"))
+        total = F.sum(F.xxhash64("file", "n").cast("decimal(38,0)"))
+        return str(files.agg(total).first()[0])
+
     @property
     def months(self) -> DataFrame:
         return self.table("months")

@@ -8,7 +8,7 @@ import pytest
 
 from acqlens.sources.csv_io import csv_export, csv_ingest
 from acqlens.sources.schemas import CUSTOMERS, MONTHS, TABLE_SCHEMAS
-from acqlens.sources.tables import table_replace, warehouse_load
+from acqlens.sources.tables import store_version, table_replace, warehouse_load
 from acqlens.sources.warehouse import Warehouse
 
 from . import builders as B
@@ -134,7 +134,7 @@ def test_failed_replacement_keeps_the_old_table(spark):
 
 def test_replacement_does_not_mind_files_of_another_session(spark, scratch_dir):
     table_replace(spark.range(5), "shared_table", f"{scratch_dir}/t")
-    spark.sql("DROP TABLE shared_table")  # as in a new session whose catalog knows nothing
+    spark.sql("DROP VIEW shared_table")  # as in a new session whose catalog knows nothing
     assert table_replace(spark.range(4), "shared_table", f"{scratch_dir}/t").count() == 4
 
 
@@ -142,3 +142,38 @@ def test_misspelt_column_fails_by_name(spark, scratch_dir):
     csv_export(spark.range(3).selectExpr("id as month_ident"), f"{scratch_dir}/m.csv")
     with pytest.raises(ValueError, match="month_ident"):
         csv_ingest(spark, f"{scratch_dir}/m.csv", spark.range(1).selectExpr("id as month_id").schema)
+
+
+def test_readers_never_miss_a_table_while_it_is_replaced(spark):
+    import threading
+
+    table_replace(spark.range(1, 2), "polled_table")
+    sums, done = [], threading.Event()
+
+    def poll():
+        while not done.is_set():
+            sums.append(spark.table("polled_table").agg({"id": "sum"}).first()[0])
+
+    reader = threading.Thread(target=poll)
+    reader.start()
+    for i in range(2, 22):  # each version has other rows, and every third another column
+        df = spark.range(i, i + 1)
+        table_replace(df.selectExpr("id", "id AS more") if i % 3 == 0 else df, "polled_table")
+    done.set()
+    reader.join()
+    assert len(sums) > 5 and sums == sorted(sums) and set(sums) <= set(range(1, 22))
+    versions = [t.name for t in spark.catalog.listTables() if t.name.startswith("polled_table_")]
+    assert len(versions) == 2  # the present one, and the last for queries under way
+
+
+def test_a_stop_before_the_switch_keeps_the_old_rows(spark):
+    table_replace(spark.range(3), "stopped_table")
+    store_version(spark.range(9), "stopped_table")  # complete, but the run ends here
+    assert spark.table("stopped_table").count() == 3
+    assert table_replace(spark.range(4), "stopped_table").count() == 4
+
+
+def test_a_plain_table_is_taken_over(spark):
+    spark.range(3).write.saveAsTable("plain_table")
+    assert table_replace(spark.table("plain_table").where("id > 0"), "plain_table").count() == 2
+    assert table_replace(spark.range(7), "plain_table").count() == 7
