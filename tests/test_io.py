@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pytest
 
-from acqlens.sources.csv_io import csv_export, csv_ingest
+from acqlens.sources.csv_io import csv_export, csv_ingest, csv_records
 from acqlens.sources.schemas import CUSTOMERS, MONTHS, TABLE_SCHEMAS
 from acqlens.sources.tables import store_version, table_replace, warehouse_load
 from acqlens.sources.warehouse import Warehouse
@@ -17,7 +18,7 @@ from .conftest import data_dir
 
 def test_csv_round_trip_keeps_awkward_text_and_nulls(spark, scratch_dir):
     # Made-up campaign tags with commas, quotes, line breaks, non-ASCII letters and great length.
-    odd = ['a,b', 'say "hi"', "two\nlines", "Ünïcødé ñ 東京", "x" * 2000, None, " padded ", "acquisition "]
+    odd = ['a,b', 'say "hi"', "two\nlines", "Ünïcødé ñ 東京", "x" * 2000, None, " padded ", "acquisition ", "", '"', '""\n"', "\n\n", "a\r", "\r\nb", "c\\"]
     rows = [(i, "2024-01-0%d" % (i % 9 + 1), 1, 1, "direct_mail", None, t) for i, t in enumerate(odd)]
     df = B.customers(spark, rows + rows[:1])
     folder = os.path.join(scratch_dir, "export")
@@ -177,3 +178,28 @@ def test_a_plain_table_is_taken_over(spark):
     spark.range(3).write.saveAsTable("plain_table")
     assert table_replace(spark.table("plain_table").where("id > 0"), "plain_table").count() == 2
     assert table_replace(spark.range(7), "plain_table").count() == 7
+
+
+def test_one_file_with_line_breaks_in_its_texts_is_read_by_many_tasks(spark, scratch_dir):
+    rng = random.Random(8)
+    # Made-up tags; some quoted texts are longer than a block.
+    tag = lambda: "".join(rng.choices(['"', "\n", ",", "a", "ß", " ", "\r\n"], k=rng.choice((0, 1, 5, 40, 3000)))) or None
+    rows = [(i, "2024-01-01", 1, 1, "direct_mail", None, tag()) for i in range(400)]
+    df = B.customers(spark, rows)
+    csv_export(df.coalesce(1), f"{scratch_dir}/one")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        back = csv_ingest(spark, f"{scratch_dir}/one", CUSTOMERS)
+        assert csv_records(spark, f"{scratch_dir}/one").count() == 400
+        assert spark.read.text(f"{scratch_dir}/one").rdd.getNumPartitions() > 20
+        assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+
+
+def test_files_of_other_systems(spark, scratch_dir):
+    with open(f"{scratch_dir}/w.csv", "w", encoding="utf-8", newline="") as file:
+        file.write('name,id\r\n"a\r\nb",1\r\n,2\r\n"",3\r\n\r\nlast,4')
+    back = csv_ingest(spark, f"{scratch_dir}/w.csv", spark.range(1).selectExpr("id", "'' AS name").schema)
+    assert sorted(map(tuple, back.collect()), key=lambda r: r[1]) == [("a\r\nb", 1), (None, 2), ("", 3), ("last", 4)]
