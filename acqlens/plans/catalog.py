@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from acqlens.operators import attribution as at
+from acqlens.operators import buyer_file as bf
 from acqlens.operators import channels as ch
 from acqlens.operators import cohorts as co
 from acqlens.operators import experiments as ex
@@ -18,6 +19,7 @@ from acqlens.operators import lifecycle as lc
 from acqlens.operators import paid_social as ps
 from acqlens.operators import prepare as pr
 from acqlens.operators import quality as qa
+from acqlens.plans.clean import KEYS, clean_rows
 from acqlens.sources.warehouse import Warehouse
 
 
@@ -381,3 +383,23 @@ def report_refresh(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     from acqlens.plans.jobs import report_refresh as refresh
 
     return refresh(_wh(spark, warehouse_dir), database=REPORTS_DATABASE)
+
+
+# Buyer file ----------------------------------------------------------------
+
+
+def buyer_file_flow(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    w = _wh(spark, warehouse_dir)
+    return bf.buyer_file_flow(w.months, w.channels, w.customers, w.orders)
+
+
+def order_facts(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """One enriched row per order, from orders and customers with one row per id."""
+    w = _wh(spark, warehouse_dir)
+    orders, customers = (clean_rows(w.table(t), KEYS[t]) for t in ("customer_orders", "customers"))
+    return bf.order_facts(orders, customers, w.channels, w.months, w.mail_assignments)
+
+
+def next_mail_selection(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    w = _wh(spark, warehouse_dir)
+    return bf.next_mail_selection(w.customers, w.orders, w.mail_assignments, w.mail_drops, w.mail_costs)

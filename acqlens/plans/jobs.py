@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acqlens import __version__
+from acqlens.operators import buyer_file as bf
 from acqlens.operators import channels as ch
 from acqlens.operators import cohorts as co
 from acqlens.operators import experiments as ex
@@ -21,6 +22,7 @@ from acqlens.operators import paid_social as ps
 from acqlens.operators import prepare as pr
 from acqlens.operators import quality as qa
 from acqlens.operators.order_summary import customer_totals_from_days, kept_days_from_order_days, order_days
+from acqlens.plans.clean import KEYS, clean_rows
 from acqlens.sources.csv_io import csv_export
 from acqlens.sources.tables import row_count_manifest, stored_table, table_properties, table_replace
 from acqlens.sources.warehouse import Warehouse
@@ -240,3 +242,9 @@ def create_assignments_table(df: DataFrame, name: str, path: str | None = None)
     """Store an assignments DataFrame as a table partitioned by ``drop_id``, ready for publication."""
     return table_replace(df.select(*pr.ASSIGNMENT_COLUMNS), name, path, partition_by=["drop_id"])
 
+
+def publish_order_facts(warehouse: Warehouse, name: str, path: str | None = None) -> DataFrame:
+    """Publish one enriched row per clean order as ``name``, for BI tools; a rerun gives the same table."""
+    orders, customers = (clean_rows(warehouse.table(t), KEYS[t]) for t in ("customer_orders", "customers"))
+    facts = bf.order_facts(orders, customers, warehouse.channels, warehouse.months, warehouse.mail_assignments)
+    return table_replace(facts, name, path)

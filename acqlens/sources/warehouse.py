@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ class Warehouse:
     ``database`` from the catalog table ``<database>.<table>`` (for instance as
     loaded by :func:`acqlens.sources.tables.warehouse_load`, whose large tables
     can be bucketed by ``customer_id`` so that per-customer aggregates and joins
-    need no shuffle).  Tables are read lazily with their declared columns, so
+    need no shuffle).  ``instead`` gives some tables as DataFrames.  Tables are read lazily with their declared columns, so
     only the columns a query uses are scanned and its filters reach the reader.
     """
 
@@ -26,6 +28,7 @@ class Warehouse:
         root: str | None = None,
         suffix: str = ".parquet",
         database: str | None = None,
+        instead: Mapping[str, DataFrame] | None = None,
     ):
         if (root is None) == (database is None):
             raise ValueError("give exactly one of root and database")
@@ -33,11 +36,14 @@ class Warehouse:
         self.root = root.rstrip("/") if root else None
         self.suffix = suffix
         self.database = database
+        self.instead = dict(instead or {})
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}{self.suffix}"
 
     def table(self, name: str) -> DataFrame:
+        if name in self.instead:
+            return self.instead[name]
         schema = TABLE_SCHEMAS.get(name) or OPTIONAL_SCHEMAS[name]
         if self.database:
             return self.spark.table(f"{self.database}.{name}").select(*[f.name for f in schema.fields])

@@ -15,22 +15,27 @@ their event date, so there are no watermarks and nothing is dropped.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
+import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from acqlens.functions.exact import MONEY_SUM, pct
+from acqlens.functions.exact import MONEY_SUM, WHOLE, cents, pct
 from acqlens.functions.plan_helpers import bounded_broadcast, date_windows_predicate
-from acqlens.operators.cohorts import cohort_ltv_from_totals
+from acqlens.operators.cohorts import COHORT, cohort_ltv_from_sums, cohort_members
 from acqlens.operators.experiments import holdout_incrementality_from_days
-from acqlens.operators.order_summary import customer_order_totals, kept_order_days
+from acqlens.operators.order_summary import customer_rows, kept_order_days
 from acqlens.operators.prepare import daily_spend_grid_from_sums, daily_spend_sums
 from acqlens.operators.quality import PROSPECT_ID_FLOOR
 
+#: A day before all others, for customers without a kept order.
+NEVER = -(10**6)
+
 
 @dataclass
 class IncrementalState:
@@ -90,17 +95,25 @@ def run_incremental(
     checkpoint: str,
     compact_every: int = 20,
     available_now: bool = True,
+    keyed: bool = False,
 ):
     """Run ``stream`` through ``summarize`` → partials → ``merge`` → ``publish`` → ``result_path``.
 
     Returns the started query; with ``available_now`` it processes what has
     arrived and stops, so it can be rerun on a schedule with the same checkpoint.
+    ``keyed`` is for streams that keep state of their own: their batches are held, so that
+    using one twice does not update the state twice.
     """
     spark = stream.sparkSession
     store = IncrementalState(spark, state_dir, merge, compact_every)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
+        if keyed:
+            batch = batch.persist()
+            batch.count()
         store.write_partial(summarize(batch), batch_id)
+        if keyed:
+            batch.unpersist()
         publish(store.state(batch_id)).write.mode("overwrite").parquet(result_path)
 
     writer = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
@@ -111,19 +124,6 @@ def run_incremental(
 # Mergeable summaries ------------------------------------------------------
 
 
-def merge_customer_totals(parts: DataFrame) -> DataFrame:
-    """Combine partial ``customer_order_totals`` rows per customer."""
-    return parts.groupBy("customer_id").agg(
-        F.sum("all_orders").alias("all_orders"),
-        F.sum("kept_orders").alias("kept_orders"),
-        F.sum("kept_revenue").cast(MONEY_SUM).alias("kept_revenue"),
-        F.sum("kept_cogs").cast(MONEY_SUM).alias("kept_cogs"),
-        F.sum("kept_margin").cast(MONEY_SUM).alias("kept_margin"),
-        F.min("first_order_seen").alias("first_order_seen"),
-        F.max("last_kept_date").alias("last_kept_date"),
-    )
-
-
 def merge_order_days(parts: DataFrame) -> DataFrame:
     """Combine partial ``kept_order_days`` rows per customer and day."""
     return parts.groupBy("customer_id", "order_date").agg(
@@ -141,6 +141,68 @@ def merge_spend_sums(parts: DataFrame) -> DataFrame:
 # Streaming analyses --------------------------------------------------------
 
 
+def customer_changes(orders_stream: DataFrame) -> DataFrame:
+    """What each micro-batch changes about each of its customers, remembered in Spark's state store.
+
+    Columns: customer_id, is_new (1 with the customer's first order of any kind), kept_orders and kept_cents
+    of the batch, and the latest kept order date before and after it.  The store is read and
+    written for the batch's customers only.  Orders are summed within their task first, so the shuffle carries
+    few rows of an account that places a large share of all orders.
+    """
+    is_kept = F.col("is_size_exchange") == 0
+    rows = orders_stream.where(F.col("customer_id").isNotNull()).select(
+        "customer_id",
+        F.when(is_kept, 1).otherwise(0).cast("long").alias("kept_orders"),
+        F.when(is_kept, F.coalesce(cents("gross_revenue"), F.lit(0))).otherwise(0).cast("long").alias("kept_cents"),
+        F.when(is_kept, F.unix_date("order_date")).otherwise(NEVER).cast("long").alias("last_kept"),
+    )
+    sums = {"kept_orders": "sum", "kept_cents": "sum", "last_kept": "max"}
+
+    def within_task(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            yield part.groupby("customer_id", as_index=False).agg(sums)
+
+    def remember(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        before = state.get[0] if state.exists else NEVER
+        kept, amount, last = 0, 0, before
+        for part in parts:
+            kept += int(part["kept_orders"].sum())
+            amount += int(part["kept_cents"].sum())
+            last = max(last, int(part["last_kept"].max()))
+        is_new = int(not state.exists)
+        state.update((last,))
+        yield pd.DataFrame(
+            {"customer_id": [key[0]], "is_new": [is_new], "kept_orders": [kept], "kept_cents": [amount], "before": [before], "after": [last]}
+        )
+
+    changed = "customer_id long, is_new long, kept_orders long, kept_cents long, before long, after long"
+    combined = rows.mapInPandas(within_task, rows.schema)
+    return combined.groupBy("customer_id").applyInPandasWithState(
+        remember, changed, "last_kept long", "append", GroupStateTimeout.NoTimeout
+    )
+
+
+COHORT_SUMS = ["with_orders", "ltv_cents", "orders", "rebuyers"]
+
+
+def cohort_changes(changes: DataFrame, members: DataFrame, per_id: DataFrame) -> DataFrame:
+    """What a batch of :func:`customer_changes` adds to the sums of each acquisition cohort."""
+    m, pairs = F.col("member_rows"), F.col("member_rows") * F.col("id_rows")
+    first = F.unix_date("earliest_first_order")
+    became_rebuyer = (F.col("after") > first) & (F.col("before") <= first)
+    return (
+        changes.join(members, "customer_id")
+        .join(per_id, "customer_id")
+        .groupBy(*COHORT)
+        .agg(
+            F.sum(F.col("is_new") * m).cast(WHOLE).alias("with_orders"),
+            F.sum(F.col("kept_cents").cast(WHOLE) * pairs).cast(WHOLE).alias("ltv_cents"),
+            F.sum(F.col("kept_orders").cast(WHOLE) * pairs).cast(WHOLE).alias("orders"),
+            F.sum(F.when(became_rebuyer, m).otherwise(0)).cast(WHOLE).alias("rebuyers"),
+        )
+    )
+
+
 def streaming_cohort_ltv(
     orders_stream: DataFrame,
     months: DataFrame,
@@ -151,16 +213,30 @@ def streaming_cohort_ltv(
     checkpoint: str,
     compact_every: int = 20,
 ):
-    """Keep cohort LTV current as orders stream in; the final result equals ``cohort_ltv`` over all orders."""
+    """Keep cohort LTV current as orders stream in; the final result equals ``cohort_ltv`` over all orders.
+
+    The stream remembers per customer only the latest kept order date.  Each batch becomes additions to the
+    few cohorts' sums, so the state that it reads follows the batch and not the number of customers.
+    """
+
+    def summarize(changes: DataFrame) -> DataFrame:
+        touched = customers.join(changes.select("customer_id"), "customer_id", "left_semi")
+        return cohort_changes(changes, cohort_members(months, channels, touched), customer_rows(touched))
+
+    sizes = cohort_members(months, channels, customers).groupBy(*COHORT).agg(F.sum("member_rows").alias("customers"))
+    if customers.sparkSession.sparkContext.getCheckpointDir():
+        sizes = sizes.checkpoint()  # once for all batches
+    so_far = [F.coalesce(F.col(c), F.lit(0)).cast(WHOLE).alias(c) for c in COHORT_SUMS]
     return run_incremental(
-        orders_stream,
-        customer_order_totals,
-        merge_customer_totals,
-        lambda totals: cohort_ltv_from_totals(months, channels, customers, totals),
+        customer_changes(orders_stream),
+        summarize,
+        lambda parts: parts.groupBy(*COHORT).agg(*[F.sum(c).cast(WHOLE).alias(c) for c in COHORT_SUMS]),
+        lambda sums: cohort_ltv_from_sums(sizes.join(sums, COHORT, "left").select(*COHORT, "customers", *so_far)),
         state_dir,
         result_path,
         checkpoint,
         compact_every,
+        keyed=True,
     )
 
 

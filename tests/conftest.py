@@ -18,6 +18,7 @@ TABLES = [
     "months",
     "marketing_channels",
     "mail_drops",
+    "mail_costs",
     "channel_monthly_spend",
     "customers",
     "customer_orders",

@@ -100,32 +100,32 @@ def test_streaming_daily_spend_equals_batch(spark, scratch_dir):
 
 def test_replayed_batch_is_not_counted_twice(spark, scratch_dir):
     wh = Warehouse(spark, data_dir("sf0.001"))
-    from acqlens.operators.order_summary import customer_order_totals
+    from acqlens.operators.order_summary import kept_order_days
 
-    store = incremental.IncrementalState(spark, os.path.join(scratch_dir, "state"), incremental.merge_customer_totals, 5)
-    part = customer_order_totals(wh.orders)
+    store = incremental.IncrementalState(spark, os.path.join(scratch_dir, "state"), incremental.merge_order_days, 5)
+    part = kept_order_days(wh.orders)
     store.write_partial(part, 0)
     store.write_partial(part, 0)  # the same batch written again after a failure
     merged = store.state(0)
-    assert merged.agg(F.sum("all_orders")).first()[0] == wh.orders.where("customer_id IS NOT NULL").count()
+    assert merged.agg(F.sum("kept_orders")).first()[0] == wh.orders.where("customer_id IS NOT NULL AND is_size_exchange = 0").count()
 
 
 def test_state_survives_a_changed_compaction_interval(spark, scratch_dir):
     wh = Warehouse(spark, data_dir("sf0.001"))
-    from acqlens.operators.order_summary import customer_order_totals
+    from acqlens.operators.order_summary import kept_order_days
 
     state_dir = os.path.join(scratch_dir, "state")
-    part = customer_order_totals(wh.orders)
-    first = incremental.IncrementalState(spark, state_dir, incremental.merge_customer_totals, compact_every=2)
+    part = kept_order_days(wh.orders)
+    first = incremental.IncrementalState(spark, state_dir, incremental.merge_order_days, compact_every=2)
     for batch_id in range(3):
         first.write_partial(part, batch_id)
         first.state(batch_id)
     # Restarted with another interval: the snapshot it would look for does not exist.
-    second = incremental.IncrementalState(spark, state_dir, incremental.merge_customer_totals, compact_every=3)
+    second = incremental.IncrementalState(spark, state_dir, incremental.merge_order_days, compact_every=3)
     second.write_partial(part, 3)
     merged = second.state(3)
-    total = wh.orders.where("customer_id IS NOT NULL").count()
-    assert merged.agg(F.sum("all_orders")).first()[0] == 4 * total
+    total = wh.orders.where("customer_id IS NOT NULL AND is_size_exchange = 0").count()
+    assert merged.agg(F.sum("kept_orders")).first()[0] == 4 * total
 
 
 def test_streaming_quality_counts_equal_batch(spark, scratch_dir):
