@@ -23,7 +23,6 @@ import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from acqlens.functions.exact import MONEY_SUM, WHOLE, cents, pct
 from acqlens.functions.plan_helpers import bounded_broadcast, date_windows_predicate
@@ -141,12 +140,12 @@ def merge_spend_sums(parts: DataFrame) -> DataFrame:
 # Streaming analyses --------------------------------------------------------
 
 
-def customer_changes(orders_stream: DataFrame) -> DataFrame:
-    """What each micro-batch changes about each of its customers, remembered in Spark's state store.
+def customer_changes(orders_stream: DataFrame, first_orders: DataFrame) -> DataFrame:
+    """What arriving orders change about their customers, with first events remembered in Spark's state store.
 
-    Columns: customer_id, is_new (1 with the customer's first order of any kind), kept_orders and kept_cents
-    of the batch, and the latest kept order date before and after it.  The store is read and
-    written for the batch's customers only.  Orders are summed within their task first, so the shuffle carries
+    Columns: customer_id, kept_orders, kept_cents, is_new (1 once, with the customer's first order of any kind) and
+    became_rebuyer (1 once, with the first kept order after ``earliest_first_order`` of ``first_orders``).  The store is asked
+    about the batch's customers only.  Orders are summed within their task first, so joins and shuffles carry
     few rows of an account that places a large share of all orders.
     """
     is_kept = F.col("is_size_exchange") == 0
@@ -156,30 +155,21 @@ def customer_changes(orders_stream: DataFrame) -> DataFrame:
         F.when(is_kept, F.coalesce(cents("gross_revenue"), F.lit(0))).otherwise(0).cast("long").alias("kept_cents"),
         F.when(is_kept, F.unix_date("order_date")).otherwise(NEVER).cast("long").alias("last_kept"),
     )
-    sums = {"kept_orders": "sum", "kept_cents": "sum", "last_kept": "max"}
 
     def within_task(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
-            yield part.groupby("customer_id", as_index=False).agg(sums)
+            yield part.groupby("customer_id", as_index=False).agg({"kept_orders": "sum", "kept_cents": "sum", "last_kept": "max"})
 
-    def remember(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        before = state.get[0] if state.exists else NEVER
-        kept, amount, last = 0, 0, before
-        for part in parts:
-            kept += int(part["kept_orders"].sum())
-            amount += int(part["kept_cents"].sum())
-            last = max(last, int(part["last_kept"].max()))
-        is_new = int(not state.exists)
-        state.update((last,))
-        yield pd.DataFrame(
-            {"customer_id": [key[0]], "is_new": [is_new], "kept_orders": [kept], "kept_cents": [amount], "before": [before], "after": [last]}
-        )
-
-    changed = "customer_id long, is_new long, kept_orders long, kept_cents long, before long, after long"
     combined = rows.mapInPandas(within_task, rows.schema)
-    return combined.groupBy("customer_id").applyInPandasWithState(
-        remember, changed, "last_kept long", "append", GroupStateTimeout.NoTimeout
+    rebought = F.when(F.col("last_kept") > F.unix_date("earliest_first_order"), "rebuyer")
+    events = combined.join(first_orders, "customer_id").select(
+        "customer_id", F.explode(F.array_compact(F.array(F.lit("new"), rebought))).alias("event")
     )
+    once = events.dropDuplicates(["customer_id", "event"])
+    none = F.lit(0).cast("long")
+    flag = lambda event: (F.col("event") == event).cast("long")
+    sums = combined.select("customer_id", "kept_orders", "kept_cents", none.alias("is_new"), none.alias("became_rebuyer"))
+    return sums.union(once.select("customer_id", none, none, flag("new"), flag("rebuyer")))
 
 
 COHORT_SUMS = ["with_orders", "ltv_cents", "orders", "rebuyers"]
@@ -188,8 +178,6 @@ COHORT_SUMS = ["with_orders", "ltv_cents", "orders", "rebuyers"]
 def cohort_changes(changes: DataFrame, members: DataFrame, per_id: DataFrame) -> DataFrame:
     """What a batch of :func:`customer_changes` adds to the sums of each acquisition cohort."""
     m, pairs = F.col("member_rows"), F.col("member_rows") * F.col("id_rows")
-    first = F.unix_date("earliest_first_order")
-    became_rebuyer = (F.col("after") > first) & (F.col("before") <= first)
     return (
         changes.join(members, "customer_id")
         .join(per_id, "customer_id")
@@ -198,7 +186,7 @@ def cohort_changes(changes: DataFrame, members: DataFrame, per_id: DataFrame) ->
             F.sum(F.col("is_new") * m).cast(WHOLE).alias("with_orders"),
             F.sum(F.col("kept_cents").cast(WHOLE) * pairs).cast(WHOLE).alias("ltv_cents"),
             F.sum(F.col("kept_orders").cast(WHOLE) * pairs).cast(WHOLE).alias("orders"),
-            F.sum(F.when(became_rebuyer, m).otherwise(0)).cast(WHOLE).alias("rebuyers"),
+            F.sum(F.col("became_rebuyer") * m).cast(WHOLE).alias("rebuyers"),
         )
     )
 
@@ -215,20 +203,21 @@ def streaming_cohort_ltv(
 ):
     """Keep cohort LTV current as orders stream in; the final result equals ``cohort_ltv`` over all orders.
 
-    The stream remembers per customer only the latest kept order date.  Each batch becomes additions to the
+    The stream remembers of each customer only whether they have ordered and rebought.  Each batch becomes additions to the
     few cohorts' sums, so the state that it reads follows the batch and not the number of customers.
     """
 
     def summarize(changes: DataFrame) -> DataFrame:
         touched = customers.join(changes.select("customer_id"), "customer_id", "left_semi")
-        return cohort_changes(changes, cohort_members(months, channels, touched), customer_rows(touched))
+        return cohort_changes(changes, cohort_members(months, channels, touched), per_id)
 
+    per_id = customer_rows(customers)
     sizes = cohort_members(months, channels, customers).groupBy(*COHORT).agg(F.sum("member_rows").alias("customers"))
     if customers.sparkSession.sparkContext.getCheckpointDir():
-        sizes = sizes.checkpoint()  # once for all batches
+        per_id, sizes = per_id.checkpoint(), sizes.checkpoint()  # once for all batches
     so_far = [F.coalesce(F.col(c), F.lit(0)).cast(WHOLE).alias(c) for c in COHORT_SUMS]
     return run_incremental(
-        customer_changes(orders_stream),
+        customer_changes(orders_stream, per_id.select("customer_id", "earliest_first_order")),
         summarize,
         lambda parts: parts.groupBy(*COHORT).agg(*[F.sum(c).cast(WHOLE).alias(c) for c in COHORT_SUMS]),
         lambda sums: cohort_ltv_from_sums(sizes.join(sums, COHORT, "left").select(*COHORT, "customers", *so_far)),
