@@ -19,7 +19,7 @@ from acqlens.operators import lifecycle as lc
 from acqlens.operators import paid_social as ps
 from acqlens.operators import prepare as pr
 from acqlens.operators import quality as qa
-from acqlens.plans.clean import KEYS, clean_rows
+from acqlens.plans import clean
 from acqlens.sources.warehouse import Warehouse
 
 
@@ -396,7 +396,7 @@ def buyer_file_flow(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 def order_facts(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """One enriched row per order, from orders and customers with one row per id."""
     w = _wh(spark, warehouse_dir)
-    orders, customers = (clean_rows(w.table(t), KEYS[t]) for t in ("customer_orders", "customers"))
+    orders, customers = (clean.clean_rows(w.table(t), clean.KEYS[t]) for t in ("customer_orders", "customers"))
     return bf.order_facts(orders, customers, w.channels, w.months, w.mail_assignments)
 
 
