@@ -4,8 +4,9 @@ Markup is stripped and every block element becomes a line.  Lines of menus,
 adverts and other page furniture are left out, other lines weigh their text
 length without links.  The weights are summed over a sliding window: text starts where
 the sums surge above a threshold and ends where they dive to nothing.
-Tags are hints: lines of an article weigh more, and what only looks like
-furniture is text after all if no other text surges on the page.
+Tags are hints: an article in which text surges is text from its first line to its last,
+apart from lines that are only links, and what merely looks like furniture is text after all
+if no other text surges on the page.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
     "header hr html legend li main menu nav ol option p pre section summary table tbody td tfoot th thead tr ul".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that hold page furniture; a header inside the article belongs to it.
 FURNITURE = frozenset("nav header footer aside menu button select dialog head".split())
@@ -59,21 +61,20 @@ def page_lines(html: str) -> Iterator[Line]:
     parts: list[str] = []
     linked = 0  # characters of the line that are links
     around: list[list] = []  # open furniture: name, how deep its tag is nested, number if doubtful or 0
-    link, depth, articles, number = False, 0, 0, 0
+    link, title, depth, articles, number = False, False, 0, 0, 0
     at = 0
 
     def line() -> Iterator[Line]:
         nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
         if text and all(n for _, _, n in around):
-            weight = len(text) + SURGE if depth else max(0, len(text) - linked)
-            yield Line(text, weight, articles if depth else 0, tuple(n for _, _, n in around))
+            yield Line(text, max(0, len(text) - linked), articles if depth else 0, tuple(n for _, _, n in around))
         parts.clear()
         linked = 0
 
     for m in TAG.finditer(html):
         parts.append(html[at : m.start()])
-        linked += link * len(parts[-1])
+        linked += (link and not title) * len(parts[-1])
         at = m.end()
         name = (m[2] or "").lower()
         closing = bool(m[1])
@@ -88,6 +89,8 @@ def page_lines(html: str) -> Iterator[Line]:
             yield from line()
         if name == "a":
             link = not closing
+        elif name in HEADINGS:
+            title = depth > 0 and not closing  # an article's title often links to the article
         if main:
             if not closing:
                 # Furniture that was never closed ends here; an aside may have articles of its own.
@@ -116,7 +119,7 @@ def main_text(html: str) -> str:
     """The lines between surge and dive points of a page, joined by line breaks."""
     every = list(page_lines(html))
     lines = [n for n in every if not n.doubtful]
-    if not any(_surges(lines)) and any(_surges(every)):
+    if not any(_surges(lines)) and not any(n.article for n in lines) and any(_surges(every)):
         # Nothing else is text: take the doubtful elements with most text, from the outside in, until it surges.
         sizes: Counter[int] = Counter()
         for n in every:
@@ -127,10 +130,14 @@ def main_text(html: str) -> str:
             lines = [n for n in every if taken.issuperset(n.doubtful)]
             if any(_surges(lines)):
                 break
+    surges = _surges(lines)
+    nothing = not any(surges)
+    # Where nothing surges, a short article is all the text there is.
+    articles = {n.article for n, surge in zip(lines, surges) if surge or nothing} - {0}
     kept, inside, article = [], False, 0
     # Furniture is not among the lines, so an advert does not end the text around it.
-    for n, surge in zip(lines, _surges(lines)):
-        inside = n.weight > 0 and (surge or (inside and n.article == article))
+    for n, surge in zip(lines, surges):
+        inside = n.weight > 0 and (surge or n.article in articles or (inside and n.article == article))
         article = n.article
         if inside:
             kept.append(n.text)

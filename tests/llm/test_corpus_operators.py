@@ -230,6 +230,27 @@ def test_main_text_needs_no_article_tag():
     assert text in html_text.main_text(f"<div>{story}</div><article><p>Teaser</p></article>")
 
 
+def test_main_text_of_articles_follows_the_distribution_of_text():
+    story = "A long sentence of a story that goes on until it has far more letters than any menu. " * 2
+    text = story.strip()
+    # All pages here are made up for the test.
+    advert = '<p><a href="/shoes">Buy our shoes now</a></p>'
+    page = f'<article><h1><a href="/1">Title</a></h1><p>{story}</p>{advert}<p>{story}</p><p>The end.</p></article>'
+    assert html_text.main_text(page) == f"Title\n{text}\n{text}\nThe end."
+    teaser = "<article><p>Teaser</p></article>"
+    assert html_text.main_text(f"<article><h1>Title</h1><p>{story}</p></article>{teaser}") == f"Title\n{text}"
+    assert html_text.main_text(f'<div class="ad">{story}</div>{teaser}') == "Teaser"
+
+
+def test_extract_keeps_every_page(spark):
+    rows = [(1, "u", "<p>" + "word " * 30, 5), (1, "u", "<p>" + "word " * 30, 5), (2, None, None, None), (None, "v", "", 1)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, n_chars int")
+    text = ("word " * 30).strip()
+    expected = [(1, "u", text, 149), (1, "u", text, 149), (2, None, "", 0), (None, "v", "", 0)]
+    assert sorted(map(tuple, html_text.extract(pages).collect()), key=str) == sorted(expected, key=str)
+    assert html_text.extract(pages.limit(0)).count() == 0
+
+
 def test_main_text_survives_what_looks_like_furniture():
     text = ("A long sentence of the story. " * 5).strip()
     for around in ('<div class="content no-sidebar">{}</div>', '<div class="has-sidebar"><article>{}</article></div>', "<form>{}</form>"):
