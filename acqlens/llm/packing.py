@@ -4,7 +4,7 @@ Documents longer than a sequence are first cut into full windows.  What is
 left is packed longest first, each piece into the open sequence that it fills
 most tightly.  Pieces are dealt into groups by a hash of their document, and
 every group is packed on its own, so the work spreads over the cluster; each
-group has thousands of pieces and leaves only a few sequences partly filled.
+group has some megabytes of text and leaves only a few sequences partly filled.
 """
 
 from __future__ import annotations
@@ -87,9 +87,12 @@ def _in_runs(texts: list[bytes]) -> Iterator[list[bytes]]:
     yield run
 
 
-def best_fit_decreasing(lengths: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+def best_fit_decreasing(lengths: np.ndarray, window: int, again: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Sequence number and offset of each piece; ``lengths`` must be in descending order.
 
+    ``again`` marks pieces that are copies of the one before.  Copies never share a
+    sequence: one that took a copy takes nothing else until all copies are placed.
+
     A segment tree over remaining capacities holds which of them any open
     sequence has, so the tightest fit is found in log(window) steps.
     """
@@ -98,6 +101,8 @@ def best_fit_decreasing(lengths: np.ndarray, window: int) -> tuple[np.ndarray, n
     waiting: list[list[int]] = [[] for _ in range(window + 1)]
     sequence, offset = np.empty(len(lengths), np.int64), np.empty(len(lengths), np.int64)
     opened = 0
+    last_copy = np.append(~again[1:], True) if again is not None and len(again) else np.ones(len(lengths), bool)
+    taken: list[tuple[int, int]] = []
     for i, length in enumerate(lengths.tolist()):
         # Smallest remaining capacity >= length: climb until a right neighbour has one, then descend to its leftmost.
         node = leaves + length
@@ -119,13 +124,17 @@ def best_fit_decreasing(lengths: np.ndarray, window: int) -> tuple[np.ndarray, n
             room, into = window, opened
             opened += 1
         sequence[i], offset[i] = into, window - room
-        left = room - length
-        if left:
-            waiting[left].append(into)
-            node = leaves + left
-            while node and not tree[node]:
-                tree[node] = 1
-                node >>= 1
+        taken.append((room - length, into))
+        if not last_copy[i]:
+            continue
+        for left, into in taken:
+            if left:
+                waiting[left].append(into)
+                node = leaves + left
+                while node and not tree[node]:
+                    tree[node] = 1
+                    node >>= 1
+        taken.clear()
     return sequence, offset
 
 
@@ -157,23 +166,28 @@ def token_pieces(docs: DataFrame, tokenizer: str, window: int, end_id: int, keep
 
 
 def pack(
-    docs: DataFrame, tokenizer: str, window: int = 4096, end_id: int = 2, group_docs: int = 5000, keep_ids: bool = True
+    docs: DataFrame, tokenizer: str, window: int = 4096, end_id: int = 2, group_bytes: int = 2**24, keep_ids: bool = True
 ) -> DataFrame:
     """Where each piece of each document lies in which training sequence.
 
     Returns doc_id, start (its document's tokens before it), length,
     ids_crc32, doc_tokens, ids (little-endian 32-bit token ids; NULL unless
     ``keep_ids``), sequence_id and offset.  NULL and empty texts are a lone end token.
-    Rows that repeat an id are packed as documents of their own.  An empty table gives no rows.
+    Rows that repeat an id are packed as documents of their own, and equal ones never share a
+    sequence.  A group has about ``group_bytes`` of text.  An empty table gives no rows.
     """
-    groups = -(-docs.count() // group_docs) or 1
+    row_bytes = F.coalesce(F.octet_length("text"), F.lit(0)) + 100  # and a row's other columns
+    groups = -(-(docs.agg(F.sum(row_bytes)).first()[0] or 0) // group_bytes) or 1
     pieces = token_pieces(docs, tokenizer, window, end_id, keep_ids)
     # A document's crc takes part in the hash, so rows that share an id spread too.
     pieces = pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(groups)).cast("long"))
 
     def arrange(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")])
-        sequence, offset = best_fit_decreasing(table["length"].to_numpy(), window)
+        document = ["doc_id", "start", "ids_crc32"]
+        table = table.sort_by([("length", "descending"), *((c, "ascending") for c in document)])
+        keys = np.stack([table[c].fill_null(-1).to_numpy() for c in ["length", *document]])
+        again = np.append(False, (keys[:, 1:] == keys[:, :-1]).all(0))
+        sequence, offset = best_fit_decreasing(keys[0], window, again)
         ids = (table["part"].to_numpy() << 32) + sequence
         return table.drop_columns(["part"]).append_column("sequence_id", pa.array(ids)).append_column("offset", pa.array(offset))
 
