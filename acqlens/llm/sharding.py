@@ -79,12 +79,12 @@ def shard(docs: DataFrame, shards: int = 40, virtual_nodes: int = 64, slack: flo
     document, so with little slack all shards are nearly equal; more slack
     moves fewer documents when shards are added.  Slots count from 0 without gaps.
     Sizes must be positive.  Rows without an id share one place on the ring.
-    The columns ``cell``, ``arc``, ``shard`` and ``slot`` of the input, if any, are replaced.
+    The columns ``shard`` and ``slot`` of the input, if any, are replaced; all others are kept.  An empty table gives no rows.
     """
     spark = docs.sparkSession
     arcs = ring_arcs(shards, virtual_nodes)
-    place = F.xxhash64("doc_id")
-    rows = docs.drop("arc", "shard", "slot").withColumn("place", place)
+    # The input's own columns travel as one, so that none clashes with those used here.
+    rows = docs.drop("shard", "slot").select(F.struct("*").alias("row"), "doc_id", "size", F.xxhash64("doc_id").alias("place"))
     rows = rows.withColumn("cell", F.shiftrightunsigned("place", 64 - CELL_BITS).cast("int"))
     ring = _small_table(spark, [(i, a, b) for i, (a, b, _) in enumerate(arcs)], "arc int, lo int, hi int")
     # One row per cell: 2^17 in all, whatever the size of the corpus.
@@ -104,7 +104,7 @@ def shard(docs: DataFrame, shards: int = 40, virtual_nodes: int = 64, slack: flo
     inside = (middle >= F.col("start")) & (middle < F.col("stop"))
     rows = rows.join(F.broadcast(targets), "arc").where(inside)
     rows = preceding_total(rows, ["shard"], "cell", order, F.lit(1), "slot")
-    return rows.drop("place", "cell", "arc", "at", "start", "stop")
+    return rows.select("row.*", "shard", "slot")
 
 
 def shard_report(spark: SparkSession, folder: str) -> DataFrame:
