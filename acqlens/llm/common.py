@@ -52,11 +52,23 @@ def preceding_total(df: DataFrame, group: list[str], cell: str, order: list[str]
     return placed.withColumn(name, F.col("_start") + F.coalesce(F.sum("_amount").over(inside), F.lit(0))).drop("_amount", "_start")
 
 
+def even_sample(rows: DataFrame, mark: Column, limit: int) -> DataFrame:
+    """The ``limit`` rows with the smallest ``mark``, a 64-bit hash, or all if there are fewer.
+
+    Larger tables are first thinned to about twice ``limit`` rows by the hash itself,
+    so that what all tasks together send to be sorted does not grow with the table.
+    """
+    total = rows.count()
+    if total > 2 * limit:
+        rows = rows.where(mark < F.lit(2**65 * limit // total - 2**63))
+    return rows.orderBy(mark).limit(limit)
+
+
 def labelled_sample(rows: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     """Up to ``limit`` rows of ``rows`` with their quality and toxic label, drawn evenly by a hash of doc_id."""
     marks = labels.where("quality is not null").select(F.col("doc_id").alias("_id"), "quality", F.coalesce("toxic", F.lit(0)).alias("toxic"))
     joined = rows.join(marks, F.col("doc_id") == F.col("_id")).drop("_id")
-    return joined.orderBy(F.xxhash64("doc_id", F.lit(5)), "doc_id").limit(limit)
+    return even_sample(joined, F.xxhash64("doc_id", F.lit(5)), limit)
 
 
 def without_rows(docs: DataFrame, gone: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import cut, labelled_sample, read_table, without_rows
+from .common import cut, even_sample, labelled_sample, read_table, without_rows
 
 BUCKETS = 1 << 16
 #: Share of the raw model mixed into the target model.
@@ -133,7 +133,7 @@ def resample(docs: DataFrame, labels: DataFrame, sample: int = 20_000, target_do
     count as empty.  The noise depends on ``seed`` and the doc_id alone; rows that tie with the last one drawn are kept.
     """
     good = labels.where("quality = 1 and coalesce(toxic, 0) = 0").select("doc_id").distinct()
-    good = good.orderBy(F.xxhash64("doc_id", F.lit(seed))).limit(target_docs)  # bounded, so it can be broadcast
+    good = even_sample(good, F.xxhash64("doc_id", F.lit(seed)), target_docs)  # bounded, so it can be broadcast
     target = ngram_counts(docs.join(F.broadcast(good), "doc_id", "left_semi"))
     weights = cut(log_weights(docs, log_ratio(target, ngram_counts(docs))))
     uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) + 1) / F.lit(float(2**53 + 1))

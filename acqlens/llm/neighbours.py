@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .common import cut, read_table
+from .common import cut, even_sample, read_table
 
 
 def chi_square_quantile(p: float, degrees: int) -> float:
@@ -171,7 +171,7 @@ def nearest(
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     projection = Projection(size.width, size.norm, dims, seed)
     limit = chi_square_quantile(confidence, dims)
-    picked = distinct.orderBy(F.xxhash64("key")).limit(sample).select("v").toArrow()
+    picked = even_sample(distinct, F.xxhash64("key"), sample).select("v").toArrow()
     low, high, _ = kd_leaves(projection.data(_matrix(picked["v"], size.width)), -(-size.n // leaf_rows))
     blocks = -(-size.q // block)
 

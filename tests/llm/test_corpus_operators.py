@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from acqlens.llm import html_text, importance, mixing, neighbours, packing, quality_rules, secrets, sharding, simhash, suffix_dedup
+from acqlens.llm.common import even_sample
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size long, cell string"
 
@@ -133,6 +134,50 @@ def test_packing_round_trip(spark, docs, texts):
         assert own["offset"].tolist() == [0, *own["length"].cumsum()[:-1]] and own["length"].sum() <= 64
 
 
+def test_best_fit_takes_the_tightest_sequence():
+    rng = np.random.default_rng(8)
+    lengths = np.sort(rng.integers(1, 65, 500))[::-1]
+    room: list[int] = []  # plain search through all open sequences
+    wasted = []
+    for length in lengths.tolist():
+        fits = [r for r in room if r >= length]
+        if fits:
+            room.remove(min(fits))
+        rest = (min(fits) if fits else 64) - length
+        wasted.append(rest)
+        room.append(rest)
+    sequence, offset = packing.best_fit_decreasing(lengths, 64)
+    assert (64 - offset - lengths).tolist() == wasted
+    assert sequence.max() + 1 == len(room)
+
+
+def test_copies_of_a_document_go_to_different_sequences(spark):
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    rows = [(i, f"text {i} " * (i % 9 + 1)) for i in range(200)] * 3 + [(None, None)] * 3
+    pieces = packing.pack(spark.createDataFrame(rows, "doc_id long, text string"), tokenizer, window=256).toPandas()
+    assert len(pieces) == 603 and not pieces.fillna(-1).duplicated(["doc_id", "start", "sequence_id"]).any()
+    assert packing.pack(spark.createDataFrame([], "doc_id long, text string"), tokenizer).count() == 0
+
+
+def test_sharding_keeps_any_column(spark):
+    names = ["start", "stop", "at", "place", "cell", "arc", "row", "shard"]
+    rows = [(None if i % 9 == 0 else i % 50, 10 + i % 3, *[i] * len(names)) for i in range(300)]
+    table = spark.createDataFrame(rows, "doc_id long, size long, " + ", ".join(f"{n} int" for n in names))
+    placed = sharding.shard(table, 4).toPandas()
+    assert sorted(placed["start"]) == sorted(placed["row"]) == list(range(300))
+    assert set(placed["shard"]) == {0, 1, 2, 3}
+    for _, slots in placed.groupby("shard")["slot"]:
+        assert sorted(slots) == list(range(len(slots)))
+    assert sharding.shard(table.limit(0), 4).count() == 0
+
+
+def test_even_samples_are_the_smallest_hashes(spark):
+    rows = spark.range(5000).select(F.xxhash64("id").alias("h"))
+    expected = sorted(r.h for r in rows.collect())
+    assert sorted(r.h for r in even_sample(rows, F.col("h"), 300).collect()) == expected[:300]
+    assert even_sample(rows, F.col("h"), 6000).count() == 5000
+
+
 def test_neighbours_match_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = {i: v.tolist() for i, v in enumerate(rng.standard_normal((300, 16)))}
