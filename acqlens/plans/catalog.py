@@ -18,6 +18,7 @@ from acqlens.operators import experiments as ex
 from acqlens.operators import lifecycle as lc
 from acqlens.operators import paid_social as ps
 from acqlens.operators import prepare as pr
+from acqlens.operators import purchase_forecast as pf
 from acqlens.operators import quality as qa
 from acqlens.plans import clean
 from acqlens.sources.warehouse import Warehouse
@@ -368,6 +369,11 @@ def customer_rfm(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return lc.customer_rfm(w.customers, w.orders)
 
 
+def customer_purchase_forecast(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    w = _wh(spark, warehouse_dir)
+    return pf.customer_purchase_forecast(w.customers, w.orders)
+
+
 def cohort_ltv_forecast(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     w = _wh(spark, warehouse_dir)
     return lc.cohort_ltv_forecast(w.months, w.channels, w.customers, w.orders)

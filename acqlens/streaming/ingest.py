@@ -3,12 +3,46 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from acqlens.sources.csv_io import CSV_OPTIONS
 from acqlens.sources.schemas import CUSTOMER_ORDERS
 
 
+# Spark's Parquet reader fills a column that a file lacks with the column's default.  These
+# defaults are values that no table holds, so a missing column can be told from a NULL.
+_ABSENT = {
+    "bigint": "-9223372036854775806L",
+    "int": "-2147483646",
+    "date": "DATE'0001-02-03'",
+    "decimal(18,2)": "CAST(-9999999999999998.76 AS DECIMAL(18,2))",
+    "string": "'\ufffe absent \ufffe'",
+}
+
+
+def _marking_absent(schema: StructType) -> StructType:
+    """``schema`` whose columns read as their value in ``_ABSENT`` where a file lacks them."""
+
+    def marked(field: StructField) -> StructField:
+        absent = _ABSENT.get(field.dataType.simpleString())
+        if absent is None:
+            return field
+        return StructField(field.name, field.dataType, True, {"EXISTS_DEFAULT": absent, "CURRENT_DEFAULT": absent})
+
+    return StructType([marked(f) for f in schema.fields])
+
+
+def _refusing_absent(stream: DataFrame, schema: StructType) -> DataFrame:
+    """``stream`` that fails on a row whose file lacked a column."""
+    columns = []
+    for field in schema.fields:
+        value, absent = F.col(field.name), F.expr(_ABSENT.get(field.dataType.simpleString(), "NULL"))
+        failure = F.raise_error(F.lit(f"an arriving file has no column {field.name}")).cast(field.dataType)
+        columns.append(F.when(value == absent, failure).otherwise(value).alias(field.name, metadata={}))
+    return stream.select(*columns)
+
+
 def file_stream(
     spark: SparkSession,
     source_dir: str,
@@ -18,15 +52,18 @@ def file_stream(
 ) -> DataFrame:
     """A stream of the files arriving in ``source_dir``, read with a declared schema.
 
-    A row that does not fit the schema fails its batch (CSV is read in
-    ``FAILFAST`` mode; Parquet rejects mismatched column types).
+    A row that does not fit the schema fails its batch: CSV is read in
+    ``FAILFAST`` mode, and Parquet files must have every column with its type
+    (columns of types that the warehouse tables do not use may be absent).
     """
-    reader = spark.readStream.schema(schema).format(fmt)
+    parquet = fmt == "parquet"
+    reader = spark.readStream.schema(_marking_absent(schema) if parquet else schema).format(fmt)
     if fmt == "csv":
         reader = reader.options(**CSV_OPTIONS).option("mode", "FAILFAST")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(source_dir)
+    stream = reader.load(source_dir)
+    return _refusing_absent(stream, schema) if parquet else stream
 
 
 def order_stream_ingest(

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from acqlens.operators import cohorts as co
@@ -45,6 +47,21 @@ def test_ingest_restarts_without_loss_or_duplication(spark, scratch_dir):
     assert_same_rows(_rows(got), _rows(orders), got.columns)
 
 
+def test_file_without_a_column_fails_its_batch(spark, scratch_dir):
+    orders = Warehouse(spark, data_dir("odd")).orders
+    source, target, ckpt = (os.path.join(scratch_dir, p) for p in ("src", "target", "ckpt"))
+    orders.write.parquet(source)
+    ingest = lambda: order_stream_ingest(file_stream(spark, source), target, ckpt).awaitTermination()
+    ingest()
+    for column in CUSTOMER_ORDERS.names:
+        missing = os.path.join(scratch_dir, column)
+        orders.limit(3).drop(column).write.parquet(missing)
+        with pytest.raises(StreamingQueryException, match=f"no column {column}"):
+            query = file_stream(spark, missing).writeStream.format("noop").trigger(availableNow=True)
+            query.option("checkpointLocation", f"{missing}-ckpt").start().awaitTermination()
+    assert spark.read.parquet(target).count() == orders.count()
+
+
 def test_streaming_cohort_ltv_equals_batch(spark, scratch_dir):
     wh = Warehouse(spark, data_dir("odd"))
     source = os.path.join(scratch_dir, "src")
