@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,13 +48,14 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> Dat
 # broadcast.  Keys below HEAVY_KEY_MIN_ROWS rows fit one task and stay unsalted.
 HEAVY_KEY_LIMIT = 1_000
 HEAVY_KEY_MIN_ROWS = 1_000_000
-SALT_BUCKETS = 64
+SALT_BUCKETS = 64  # at least; a key with more than SALT_ROWS rows a bucket gets more of them
+SALT_ROWS = 1_000_000
 
 
 def heavy_keys(
     df: DataFrame, key: str, max_keys: int = HEAVY_KEY_LIMIT, min_rows: int = HEAVY_KEY_MIN_ROWS
-) -> list:
-    """The values of ``key`` holding more than ``1/max_keys`` of ``df``'s rows and at least ``min_rows``.
+) -> dict:
+    """The values of ``key`` holding more than ``1/max_keys`` of ``df``'s rows and at least ``min_rows``, with their rows.
 
     Fewer than ``max_keys`` values can pass, so the list brought back is
     bounded whatever the data size.  The per-key counts combine map-side
@@ -66,21 +68,24 @@ def heavy_keys(
         .groupBy(key)
         .agg(F.count(F.lit(1)).alias("_rows"))
         .where(F.col("_rows") >= threshold)
-        .select(key)
         .collect()
     )
-    return sorted(r[0] for r in rows)
+    return dict(sorted(map(tuple, rows)))
 
 
 def salted_join(
     narrow: DataFrame,
     wide: DataFrame,
     key: str,
-    heavy: Sequence,
+    heavy: Mapping,
     spread_by: str,
     buckets: int = SALT_BUCKETS,
+    bucket_rows: int = SALT_ROWS,
 ) -> DataFrame:
-    """Inner equi-join on ``key`` whose ``heavy`` keys are split over ``buckets`` tasks.
+    """Inner equi-join on ``key`` whose ``heavy`` keys are split over ``buckets`` tasks or more.
+
+    A key gets enough buckets that each has about ``bucket_rows`` rows of
+    ``wide`` at most, so the largest task stays level while one key grows.
 
     ``wide`` rows of a heavy key go to a bucket chosen by a hash of
     ``spread_by`` (deterministic, so a lost task recomputes the same split);
@@ -91,12 +96,18 @@ def salted_join(
     if not heavy:
         return narrow.join(wide, key)
     is_hot = F.col(key).isin(list(heavy))
-    every_bucket = F.sequence(F.lit(0), F.lit(buckets - 1))
+    larger = {k: -(-rows // bucket_rows) for k, rows in heavy.items() if rows > buckets * bucket_rows}
+    parts = F.lit(buckets)
+    if larger:
+        by_key = F.create_map(*map(F.lit, chain.from_iterable(larger.items())))
+        parts = F.coalesce(F.try_element_at(by_key, F.col(key)), parts)
+    every_bucket = F.sequence(F.lit(0), (parts - 1).cast("int"))
     narrow_salted = narrow.withColumn("_salt", F.explode(F.when(is_hot, every_bucket).otherwise(F.array(F.lit(0)))))
-    spread = F.pmod(F.xxhash64(F.col(spread_by)), F.lit(buckets)).cast("int")
+    spread = F.pmod(F.xxhash64(F.col(spread_by)), parts).cast("int")
     wide_salted = wide.withColumn("_salt", F.when(is_hot, spread).otherwise(F.lit(0)))
     return narrow_salted.join(wide_salted, [key, "_salt"]).drop("_salt")
 
+
 def top_k_per_group(
     df: DataFrame,
     by: Sequence[str],

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from acqlens.functions.plan_helpers import heavy_keys, salted_join
 from acqlens.operators import channels as ch
 from acqlens.operators import cohorts as co
 from acqlens.operators import experiments as ex
@@ -183,3 +186,12 @@ def test_salted_segment_join_keeps_every_pair_of_a_hot_customer(spark):
     assert got == sorted(B.rows_of(plain))
     assert len(got) == 2 * 60 + 1
     assert {r[1] for r in got} == set(range(1, 61)) | {100}
+
+
+def test_buckets_of_a_hot_key_follow_its_rows(spark):
+    wide = spark.range(4000).select(F.when(F.col("id") < 3000, 1).when(F.col("id") < 3400, 2).otherwise(F.col("id")).alias("k"), "id")
+    narrow = spark.range(1, 3500).select(F.col("id").alias("k"), (F.col("id") * 2).alias("v"))
+    heavy = heavy_keys(wide, "k", max_keys=20, min_rows=100)
+    assert heavy == {1: 3000, 2: 400}
+    joined = salted_join(narrow, wide, "k", heavy, "id", buckets=4, bucket_rows=100)
+    assert sorted(joined.collect()) == sorted(narrow.join(wide, "k").collect())
