@@ -246,6 +246,7 @@ def streaming_holdout_conversions(
     """
     people = assignments.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
     in_windows = date_windows_predicate(assignments, "drop_date", F.col("order_date"), window_days)
+    rows = 2 * assignments.count()  # the days kept are those of assigned people within a window
 
     def summarize(batch: DataFrame) -> DataFrame:
         return kept_order_days(batch.where(in_windows)).join(people, "customer_id", "left_semi")
@@ -254,7 +255,7 @@ def streaming_holdout_conversions(
         orders_stream,
         summarize,
         merge_order_days,
-        lambda days: holdout_incrementality_from_days(assignments, days, window_days),
+        lambda days: holdout_incrementality_from_days(assignments, days, window_days, rows),
         state_dir,
         result_path,
         checkpoint,

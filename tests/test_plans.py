@@ -4,7 +4,12 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
+from pyspark.sql import functions as F
+
+from acqlens.functions import plan_helpers
+from acqlens.operators import experiments
 from acqlens.plans import catalog
 
 from .conftest import data_dir
@@ -59,3 +64,28 @@ def test_new_vs_existing_sums_orders_before_the_join(spark):
     plan = _plan(catalog.new_vs_existing(spark, data_dir("sf0.001")))
     dealt = [line for line in plan.splitlines() if "hashpartitioning(customer_id" in line and "order_date" in line]
     assert dealt
+
+
+def _assigned_buyers(spark, people: int):
+    """Assignments to one drop, every fourth person held out, and an order of each person a day later."""
+    ids = spark.range(people)
+    assignments = ids.selectExpr(
+        "'D1' drop_id", "DATE'2024-03-01' drop_date", "'buyer' audience_type", "id customer_id", "int(id % 4 > 0) is_mailed"
+    )
+    orders = ids.selectExpr(
+        "id order_id", "id customer_id", "DATE'2024-03-02' order_date", "CAST(10 AS DECIMAL(18,2)) gross_revenue",
+        "CAST(4 AS DECIMAL(18,2)) cogs", "0 is_size_exchange", "1L order_channel_id",
+    )
+    return assignments, orders
+
+
+def _join_is_dealt_by_person(df, parts: int) -> bool:
+    return len(re.findall(rf"hashpartitioning\(customer_id#\d+L?, {parts}\), REPARTITION_BY_NUM", _plan(df))) >= 2
+
+
+def test_tasks_of_the_conversion_window_hold_a_level_number_of_people(spark, monkeypatch):
+    monkeypatch.setattr(plan_helpers, "TASK_ROWS", 100)
+    windows = experiments.conversion_window(*_assigned_buyers(spark, 2000))
+    people = [r["count"] for r in windows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(people) == 2000 and max(people) <= 150
+    assert _join_is_dealt_by_person(windows, 40)
