@@ -89,3 +89,8 @@ def test_tasks_of_the_conversion_window_hold_a_level_number_of_people(spark, mon
     people = [r["count"] for r in windows.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(people) == 2000 and max(people) <= 150
     assert _join_is_dealt_by_person(windows, 40)
+
+
+def test_arm_summary_joins_a_level_number_of_people_in_a_task(spark, monkeypatch):
+    monkeypatch.setattr(plan_helpers, "TASK_ROWS", 100)
+    assert _join_is_dealt_by_person(experiments.arm_summary(*_assigned_buyers(spark, 2000)), 40)
