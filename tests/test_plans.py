@@ -99,3 +99,8 @@ def test_arm_summary_joins_a_level_number_of_people_in_a_task(spark, monkeypatch
 def test_incremental_totals_join_a_level_number_of_people_in_a_task(spark, monkeypatch):
     monkeypatch.setattr(plan_helpers, "TASK_ROWS", 100)
     assert _join_is_dealt_by_person(experiments.holdout_incremental_totals(*_assigned_buyers(spark, 2000)), 40)
+
+
+def test_holdout_lift_joins_a_level_number_of_people_in_a_task(spark, monkeypatch):
+    monkeypatch.setattr(plan_helpers, "TASK_ROWS", 100)
+    assert _join_is_dealt_by_person(experiments.holdout_incrementality(*_assigned_buyers(spark, 2000)), 40)
