@@ -44,14 +44,22 @@ def forecast(params: np.ndarray, x: np.ndarray, recency: np.ndarray, age: np.nda
     a += 1e-7 * (abs(a - 1) < 1e-7)  # the closed form has a removable gap at a = 1
     log_odds = np.log(a / (b + np.maximum(x, 1) - 1)) + (r + x) * np.log((alpha + age) / (alpha + recency))
     p_alive = np.where(x > 0, np.exp(-np.logaddexp(0, log_odds)), 1.0)
-    # Gauss's hypergeometric series, each term already scaled by the factor before it.
+    # Customers of equal number and age share the series below.
+    _, first, where = np.unique(x + 1j * age, return_index=True, return_inverse=True)
+    remaining = _remaining(np.array([r, alpha, a, b]), x[first], age[first], days)[where]
+    return p_alive, p_alive * (a + b + x - 1) / (a - 1) * remaining
+
+
+def _remaining(params: np.ndarray, x: np.ndarray, age: np.ndarray, days: float) -> np.ndarray:
+    """One minus Gauss's hypergeometric series, each term already scaled by the factor before it."""
+    r, alpha, a, b = params
     z = days / (alpha + age + days)
     term = (1 - z) ** (r + x)
     total, k = term.copy(), 0
     while k < 100 or (np.abs(term) > 1e-13 * np.abs(total)).any():
         term = term * (r + x + k) * (b + x + k) / ((a + b + x - 1 + k) * (k + 1)) * z
         total, k = total + term, k + 1
-    return p_alive, p_alive * (a + b + x - 1) / (a - 1) * (1 - total)
+    return 1 - total
 
 
 def fit(histories: DataFrame) -> np.ndarray:
@@ -68,7 +76,7 @@ def fit(histories: DataFrame) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array(range(len(points)), pa.int32()), pa.array(sums)], ["point", "value"])
 
         rows = histories.select("x", "recency", "age", "customers").mapInArrow(run, "point int, value double")
-        return np.array([r.value for r in rows.groupBy("point").agg(F.sum("value").alias("value")).orderBy("point").collect()])
+        return np.array([value for _, value in sorted(rows.groupBy("point").agg(F.sum("value")).collect())])
 
     rates = [np.log([r, alpha, a, b]) for r in (0.3, 1, 4) for alpha in (10, 100, 1000) for a in (0.1, 1) for b in (1, 10)]
     values = totals(np.array(rates))
@@ -91,10 +99,12 @@ def fit(histories: DataFrame) -> np.ndarray:
         tried = np.clip(at + np.outer(0.5 ** np.arange(-1, 12), step), -LOG_BOUND, LOG_BOUND)
         values = totals(tried)
         moved = np.abs(tried[values.argmax()] - at).max()
-        if values.max() <= best:
+        gain = values.max() - best
+        if gain <= 0:
             break
         at, best = tried[int(values.argmax())], values.max()
-        if moved < 1e-6:
+        # Sums over many customers are rounded, and lesser gains than this are mostly rounding.
+        if moved < 1e-6 or gain < 1e-13 * abs(best):
             break
     return np.exp(at)
 
@@ -111,13 +121,16 @@ def customer_purchase_forecast(customers: DataFrame, orders: DataFrame, days: in
         .where("order_date is not null")
         .groupBy("customer_id")
         .agg(
-            F.count_distinct("order_date").alias("purchases"),
+            F.count("order_date").alias("purchases"),  # one row a day
             F.min("order_date").alias("first_purchase_date"),
             F.max("order_date").alias("last_purchase_date"),
             F.coalesce(F.sum("kept_revenue").cast("double"), F.lit(0.0)).alias("revenue"),
         )
         .join(own, "customer_id", "left_semi")
     )
+    spark = customers.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        buyers = buyers.checkpoint()  # read three times below
     end = buyers.agg(F.max("last_purchase_date")).first()[0]
     buyers = buyers.select(
         "customer_id",
@@ -130,8 +143,10 @@ def customer_purchase_forecast(customers: DataFrame, orders: DataFrame, days: in
     )
     schema = "customer_id long, purchases long, last_purchase_date date, p_alive double, expected_purchases double, expected_revenue double"
     if end is None:
-        return customers.sparkSession.createDataFrame([], schema)
-    histories = buyers.groupBy("x", "recency", "age").agg(F.count(F.lit(1)).alias("customers")).persist()
+        return spark.createDataFrame([], schema)
+    histories = buyers.groupBy("x", "recency", "age").agg(F.count(F.lit(1)).alias("customers"))
+    # The fit passes over them dozens of times, so tasks that do little but start would take most of its time.
+    histories = histories.repartition(spark.sparkContext.defaultParallelism, "x", "recency", "age").persist()
     params = fit(histories)
     histories.unpersist()
 

@@ -67,3 +67,17 @@ def test_forecast_of_every_buyer(spark):
     assert got[1].p_alive >= got[2].p_alive
     assert got[1].expected_revenue == pytest.approx(got[1].expected_purchases * 30)
     assert pf.customer_purchase_forecast(customers, b.orders(spark, rows[-1:])).count() == 0
+
+
+def test_fit_passes_run_no_more_tasks_than_cores(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(pf, "fit", lambda histories: seen.append(histories.rdd.getNumPartitions()) or np.array([1.0, 50.0, 1.0, 3.0]))
+    orders = b.orders(spark, [(i, i % 7, f"2024-01-{1 + i % 28:02d}", 10, 4, 0, 1) for i in range(100)])
+    customers = b.customers(spark, [(i, "2024-01-01", 1, 1, "direct_mail", None, None) for i in range(7)])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 3 * spark.sparkContext.defaultParallelism)
+    try:
+        assert pf.customer_purchase_forecast(customers, orders).count() == 7
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert seen == [spark.sparkContext.defaultParallelism]
