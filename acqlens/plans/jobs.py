@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acqlens import __version__
+from acqlens.functions.plan_helpers import partitions_for
 from acqlens.operators import buyer_file as bf
 from acqlens.operators import channels as ch
 from acqlens.operators import cohorts as co
@@ -44,11 +45,12 @@ class OrderFacts:
         follow read them instead of rescanning orders, and a lost executor costs
         a re-read rather than a recomputation.
         """
-        days = order_days(orders)
+        parts = partitions_for(orders.sparkSession, orders.count())
+        days = order_days(orders.repartition(parts, "customer_id", "order_date"))
         reliable = bool(orders.sparkSession.sparkContext.getCheckpointDir())
         if reliable:
             days = days.checkpoint(eager=True)
-        totals = customer_totals_from_days(days)
+        totals = customer_totals_from_days(days.repartition(parts, "customer_id"))
         if reliable:
             totals = totals.checkpoint(eager=True)
         return OrderFacts(totals, kept_days_from_order_days(days))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from acqlens.functions import plan_helpers
 from acqlens.operators import experiments
 from acqlens.plans import catalog
+from acqlens.plans.jobs import OrderFacts
 
 from .conftest import data_dir
 
@@ -104,3 +105,9 @@ def test_incremental_totals_join_a_level_number_of_people_in_a_task(spark, monke
 def test_holdout_lift_joins_a_level_number_of_people_in_a_task(spark, monkeypatch):
     monkeypatch.setattr(plan_helpers, "TASK_ROWS", 100)
     assert _join_is_dealt_by_person(experiments.holdout_incrementality(*_assigned_buyers(spark, 2000)), 40)
+
+
+def test_order_summaries_hold_a_level_number_of_orders_in_a_task(spark, monkeypatch):
+    monkeypatch.setattr(plan_helpers, "TASK_ROWS", 100)
+    totals = OrderFacts.build(_assigned_buyers(spark, 4000)[1]).totals
+    assert totals.count() == 4000 and totals.rdd.getNumPartitions() == 40
