@@ -10,65 +10,103 @@ group has some megabytes of text and leaves only a few sequences partly filled.
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .common import read_table
 
-#: Words whose ids a Python worker remembers (about 150 bytes each), and bytes of text that it encodes at a time.
-REMEMBERED_WORDS, TEXT_BYTES = 1_000_000, 1_000_000
+#: Pieces of words whose ids a Python worker remembers (about 150 bytes each), and bytes of text that it encodes at a time.
+REMEMBERED_PIECES, TEXT_BYTES = 1_000_000, 16_000_000
 
 
 class WordEncoder:
-    """Token ids of whole texts, looked up word by word.
+    """Token ids of whole texts, looked up piece by piece.
 
     The tokenizer never joins characters across white space, so a text's ids
-    are those of its words in a row.  Each distinct word is encoded once and remembered.
+    are those of its words in a row.  Many tokenizers also ignore case and never join letters with digits or
+    signs.  With these, words of western languages are cut into pieces that far fewer words share, and
+    the tokenizer's model encodes a piece directly.  Each distinct piece is encoded once and remembered.
     """
 
     MARK = "\x01"  # a character that is a token of its own between spaces
+    #: Visible ASCII and accented letters.  Apostrophes are left out, since tokenizers split contractions in their own ways.
+    PLAIN = "^[!-&(-~À-ÿ]+$"
+    PIECE = "[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+"
+    #: A text that shows whether a tokenizer works by such pieces.
+    PROBE = "Plain wordings, (A-1b) x2Y10... snake_Case a.b@c.org/?d=%20&e #!$*+:;<=>[]^`{|}~\\\" 3×ÀÉßñÿ÷"
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
         (self.mark,) = self.ids(self.MARK)
-        self.known: dict[bytes, bytes] = {}
+        self.known: dict[str, bytes] = {}
+        # Models see each byte of an accented letter as a character of its own.
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.letters = {c: as_bytes(chr(c))[0][0] for c in range(0xC0, 0x100)}
+        self.by_piece = True
+        if self.encode(pa.array([self.PROBE])) != [np.array(self.ids(self.PROBE), "<u4").tobytes()]:
+            self.by_piece, self.known = False, {}
 
     def ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def learn(self, words: list[bytes]) -> dict[bytes, bytes]:
-        plain = [w for w in words if b"\x01" not in w and b"<|" not in w]
-        out = {w: np.array(self.ids(w.decode()), "<u4").tobytes() for w in set(words).difference(plain)}
-        for i in range(0, len(plain), 1000):
-            some = plain[i : i + 1000]
-            ids = np.array(self.ids(f" {self.MARK} ".join(w.decode() for w in some)), "<u4")
+    def cut(self, words: pa.Array) -> pa.ListArray:
+        """The pieces of each word; a word that is not plain stays whole."""
+        if self.by_piece:
+            plain = pc.and_not(pc.match_substring_regex(words, self.PLAIN), pc.match_substring(words, "<|"))
+            words = pc.if_else(plain, pc.replace_substring_regex(pc.utf8_lower(words), self.PIECE, r"\0 "), words)
+        return pc.split_pattern(words, " ")
+
+    def learn(self, pieces: list[str]) -> dict[str, bytes]:
+        is_plain = re.compile(self.PLAIN).match
+        plain = [p for p in pieces if is_plain(p) and "<|" not in p] if self.by_piece else []
+        tokenize = self.tokenizer.model.tokenize
+        out = {p: array("I", [t.id for t in tokenize(p.translate(self.letters))]).tobytes() for p in plain}
+        others = [p for p in pieces if p not in out]
+        alone = [p for p in others if self.MARK in p or "<|" in p]
+        out |= {p: np.array(self.ids(p), "<u4").tobytes() for p in alone}
+        others = [p for p in others if p not in out]
+        for i in range(0, len(others), 1000):
+            some = others[i : i + 1000]
+            ids = np.array(self.ids(f" {self.MARK} ".join(some)), "<u4")
             ends = [*np.flatnonzero(ids == self.mark).tolist(), len(ids)]
             data, start = ids.tobytes(), 0
-            for w, end in zip(some, ends, strict=True):
-                out[w] = data[4 * start : 4 * end]
+            for p, end in zip(some, ends, strict=True):
+                out[p] = data[4 * start : 4 * end]
                 start = end + 1
         return out
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
-        split = [t.split() for t in texts]
-        new = self.learn(list(set(filterfalse(self.known.__contains__, chain.from_iterable(split)))))
-        if len(self.known) + len(new) <= REMEMBERED_WORDS:
+        words = pc.ascii_split_whitespace(texts)
+        word = words.flatten().dictionary_encode()
+        pieces = self.cut(word.dictionary)
+        piece = pieces.flatten().dictionary_encode()
+        distinct = piece.dictionary.to_pylist()
+        ids = list(map(self.known.get, distinct))
+        new = self.learn([p for p, known in zip(distinct, ids) if known is None])
+        if len(self.known) + len(new) <= REMEMBERED_PIECES:
             self.known |= new
-            look = self.known.__getitem__
-        else:
-            look = lambda w: self.known.get(w) or new.get(w, b"")
-        return [b"".join(map(look, words)) for words in split]
+        ids = pa.array([new[p] if known is None else known for p, known in zip(distinct, ids)], pa.large_binary())
+        return _joined(_joined(ids.take(piece.indices), pieces).take(word.indices), words).to_pylist()
+
+
+def _joined(parts: pa.LargeBinaryArray, lists: pa.ListArray) -> pa.LargeBinaryArray:
+    """The parts of each list in a row, where ``parts`` stand for the lists' items in order."""
+    _, ends, data = parts.buffers()
+    ends = np.frombuffer(ends, np.int64)[lists.offsets.to_numpy()] if len(parts) else np.zeros(len(lists) + 1, np.int64)
+    return pa.Array.from_buffers(pa.large_binary(), len(lists), [None, pa.py_buffer(ends), data])
 
 
 @lru_cache(maxsize=2)
@@ -76,15 +114,12 @@ def _encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
-def _in_runs(texts: list[bytes]) -> Iterator[list[bytes]]:
-    run, size = [], 0
-    for t in texts:
-        run.append(t)
-        size += len(t)
-        if size >= TEXT_BYTES:
-            yield run
-            run, size = [], 0
-    yield run
+def _in_runs(texts: pa.Array) -> Iterator[pa.Array]:
+    """``texts`` in slices of about ``TEXT_BYTES``, or of one text that is longer."""
+    run = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // TEXT_BYTES
+    edges = [0, *(np.flatnonzero(np.diff(run)) + 1).tolist(), len(texts)]
+    for start, end in zip(edges, edges[1:]):
+        yield texts.slice(start, end - start)
 
 
 def best_fit_decreasing(lengths: np.ndarray, window: int, again: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -147,7 +182,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, window: int, end_id: int, keep
     def cut_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = _encoder(tokenizer), np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            doc_ids, texts = batch.column(0).to_pylist(), [t or b"" for t in batch.column(1).to_pylist()]
+            doc_ids, texts = batch.column(0).to_pylist(), batch.column(1).cast(pa.string()).fill_null("")
             done = 0
             for run in _in_runs(texts):
                 rows = []

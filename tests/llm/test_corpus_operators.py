@@ -9,6 +9,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -134,6 +135,16 @@ def test_packing_round_trip(spark, docs, texts):
         assert own["offset"].tolist() == [0, *own["length"].cumsum()[:-1]] and own["length"].sum() <= 64
 
 
+def test_words_share_the_ids_of_their_pieces():
+    encoder = packing.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    # Made-up texts with odd characters, contractions and the tokenizer's own marks.
+    odd = ["", "  a  B ", "it's Don't ''s x\x01y", "<|endoftext|> <|ENDOFTEXT|> a<|b", "ÀÉ×÷ Ünï H̱ É İı ΟΔΟΣ", "日本語。x\x1dy ﬁ ª²"]
+    assert encoder.encode(pa.array(odd)) == [np.array(encoder.ids(t), "<u4").tobytes() for t in odd]
+    before = len(encoder.known)
+    encoder.encode(pa.array(["Zebra, zebra. (ZEBRA) zebra-zebra", "zebra7zebra: Été été, (ÉTÉ)"]))
+    assert len(encoder.known) - before <= 9  # two words, a digit, signs
+
+
 def test_best_fit_takes_the_tightest_sequence():
     rng = np.random.default_rng(8)
     lengths = np.sort(rng.integers(1, 65, 500))[::-1]
