@@ -94,25 +94,18 @@ def run_incremental(
     checkpoint: str,
     compact_every: int = 20,
     available_now: bool = True,
-    keyed: bool = False,
 ):
     """Run ``stream`` through ``summarize`` → partials → ``merge`` → ``publish`` → ``result_path``.
 
     Returns the started query; with ``available_now`` it processes what has
     arrived and stops, so it can be rerun on a schedule with the same checkpoint.
-    ``keyed`` is for streams that keep state of their own: their batches are held, so that
-    using one twice does not update the state twice.
+    ``summarize`` reads its batch once: a second reading would update the state of streams that keep their own.
     """
     spark = stream.sparkSession
     store = IncrementalState(spark, state_dir, merge, compact_every)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        if keyed:
-            batch = batch.persist()
-            batch.count()
         store.write_partial(summarize(batch), batch_id)
-        if keyed:
-            batch.unpersist()
         publish(store.state(batch_id)).write.mode("overwrite").parquet(result_path)
 
     writer = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
@@ -175,12 +168,14 @@ def customer_changes(orders_stream: DataFrame, first_orders: DataFrame) -> DataF
 COHORT_SUMS = ["with_orders", "ltv_cents", "orders", "rebuyers"]
 
 
-def cohort_changes(changes: DataFrame, members: DataFrame, per_id: DataFrame) -> DataFrame:
-    """What a batch of :func:`customer_changes` adds to the sums of each acquisition cohort."""
+def cohort_changes(changes: DataFrame, members: DataFrame) -> DataFrame:
+    """What a batch of :func:`customer_changes` adds to the sums of each acquisition cohort.
+
+    ``members`` are those of :func:`cohort_members` with ``id_rows``, how many customers rows their id has.
+    """
     m, pairs = F.col("member_rows"), F.col("member_rows") * F.col("id_rows")
     return (
         changes.join(members, "customer_id")
-        .join(per_id, "customer_id")
         .groupBy(*COHORT)
         .agg(
             F.sum(F.col("is_new") * m).cast(WHOLE).alias("with_orders"),
@@ -206,26 +201,24 @@ def streaming_cohort_ltv(
     The stream remembers of each customer only whether they have ordered and rebought.  Each batch becomes additions to the
     few cohorts' sums, so the state that it reads follows the batch and not the number of customers.
     """
-
-    def summarize(changes: DataFrame) -> DataFrame:
-        touched = customers.join(changes.select("customer_id"), "customer_id", "left_semi")
-        return cohort_changes(changes, cohort_members(months, channels, touched), per_id)
-
+    reliable = bool(customers.sparkSession.sparkContext.getCheckpointDir())
+    # Customers are grouped and matched with their cohorts once for all batches.
     per_id = customer_rows(customers)
-    sizes = cohort_members(months, channels, customers).groupBy(*COHORT).agg(F.sum("member_rows").alias("customers"))
-    if customers.sparkSession.sparkContext.getCheckpointDir():
-        per_id, sizes = per_id.checkpoint(), sizes.checkpoint()  # once for all batches
+    per_id = per_id.checkpoint() if reliable else per_id
+    members = cohort_members(months, channels, customers).join(per_id.select("customer_id", "id_rows"), "customer_id", "left")
+    members = members.checkpoint() if reliable else members
+    sizes = members.groupBy(*COHORT).agg(F.sum("member_rows").alias("customers"))
+    sizes = sizes.checkpoint() if reliable else sizes
     so_far = [F.coalesce(F.col(c), F.lit(0)).cast(WHOLE).alias(c) for c in COHORT_SUMS]
     return run_incremental(
         customer_changes(orders_stream, per_id.select("customer_id", "earliest_first_order")),
-        summarize,
+        lambda changes: cohort_changes(changes, members),
         lambda parts: parts.groupBy(*COHORT).agg(*[F.sum(c).cast(WHOLE).alias(c) for c in COHORT_SUMS]),
         lambda sums: cohort_ltv_from_sums(sizes.join(sums, COHORT, "left").select(*COHORT, "customers", *so_far)),
         state_dir,
         result_path,
         checkpoint,
         compact_every,
-        keyed=True,
     )
 
 

@@ -16,6 +16,7 @@ from acqlens.sources.warehouse import Warehouse
 from acqlens.streaming import incremental
 from acqlens.streaming.ingest import file_stream, order_stream_ingest
 
+from . import builders as b
 from .compare import assert_same_rows
 from .conftest import data_dir
 
@@ -82,6 +83,25 @@ def test_streaming_cohort_ltv_equals_batch(spark, scratch_dir):
     assert_same_rows(_rows(got), _rows(want), got.columns)
 
 
+def test_customers_are_matched_with_cohorts_once_for_all_batches(spark, scratch_dir, monkeypatch):
+    seen = []
+    members = incremental.cohort_members
+    monkeypatch.setattr(incremental, "cohort_members", lambda *tables: seen.append(1) or members(*tables))
+    months = spark.sql("SELECT 1 month_id, '2024-01' month_label, DATE'2024-01-01' month_start")
+    channels = spark.sql("SELECT 1 channel_id, 'Mail' channel_name")
+    customers = b.customers(spark, [(i, "2024-01-01", 1, 1, "direct_mail", None, None) for i in (1, 2, None)])
+    source, result = (os.path.join(scratch_dir, name) for name in ("src", "result"))
+    for i in range(3):
+        b.orders(spark, [(i, 1, f"2024-01-0{i + 1}", 10, 4, 0, 1)]).coalesce(1).write.mode("append").parquet(source)
+    stream = file_stream(spark, source, CUSTOMER_ORDERS, max_files_per_trigger=1)
+    folders = os.path.join(scratch_dir, "state"), result, os.path.join(scratch_dir, "ckpt")
+    query = incremental.streaming_cohort_ltv(stream, months, channels, customers, *folders)
+    query.awaitTermination()
+    (row,) = spark.read.parquet(result).collect()
+    assert (row.customers, row.avg_ltv, row.avg_orders, row.pct_rebuy) == (3, 30.0, 3.0, 33.3)
+    assert query.lastProgress.batchId == 2 and len(seen) == 1
+
+
 def test_streaming_holdout_equals_batch(spark, scratch_dir):
     wh = Warehouse(spark, data_dir("odd"))
     source = os.path.join(scratch_dir, "src")
