@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from .common import read_table
 
 #: Pieces of words whose ids a Python worker remembers (about 150 bytes each), and bytes of text that it encodes at a time.
-REMEMBERED_PIECES, TEXT_BYTES = 1_000_000, 16_000_000
+REMEMBERED_PIECES, TEXT_BYTES = 200_000, 8_000_000
 
 
 class WordEncoder:
@@ -34,7 +34,8 @@ class WordEncoder:
     The tokenizer never joins characters across white space, so a text's ids
     are those of its words in a row.  Many tokenizers also ignore case and never join letters with digits or
     signs.  With these, words of western languages are cut into pieces that far fewer words share, and
-    the tokenizer's model encodes a piece directly.  Each distinct piece is encoded once and remembered.
+    the tokenizer's model encodes a piece directly.  Pieces that several words of a run share are
+    remembered; the rest, which large corpora never stop adding to, are encoded anew where they return.
     """
 
     MARK = "\x01"  # a character that is a token of its own between spaces
@@ -96,8 +97,10 @@ class WordEncoder:
         distinct = piece.dictionary.to_pylist()
         ids = list(map(self.known.get, distinct))
         new = self.learn([p for p, known in zip(distinct, ids) if known is None])
-        if len(self.known) + len(new) <= REMEMBERED_PIECES:
-            self.known |= new
+        if new and len(self.known) < REMEMBERED_PIECES:
+            shared = np.flatnonzero(np.bincount(piece.indices.to_numpy(), minlength=len(distinct)) > 1).tolist()
+            again = [distinct[i] for i in shared if ids[i] is None]
+            self.known |= {p: new[p] for p in again[: REMEMBERED_PIECES - len(self.known)]}
         ids = pa.array([new[p] if known is None else known for p, known in zip(distinct, ids)], pa.large_binary())
         return _joined(_joined(ids.take(piece.indices), pieces).take(word.indices), words).to_pylist()
 

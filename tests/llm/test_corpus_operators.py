@@ -145,6 +145,16 @@ def test_words_share_the_ids_of_their_pieces():
     assert len(encoder.known) - before <= 9  # two words, a digit, signs
 
 
+def test_words_that_occur_once_are_not_remembered():
+    encoder = packing.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    letters = np.random.default_rng(4).integers(97, 123, (5000, 12), np.uint8)
+    words = [bytes(w).decode() for w in letters]  # made up for the test
+    text = " ".join([*words, "common, common. common"])
+    before = len(encoder.known)
+    assert encoder.encode(pa.array([text])) == [np.array(encoder.ids(text), "<u4").tobytes()]
+    assert "common" in encoder.known and len(encoder.known) - before <= 9
+
+
 def test_best_fit_takes_the_tightest_sequence():
     rng = np.random.default_rng(8)
     lengths = np.sort(rng.integers(1, 65, 500))[::-1]
